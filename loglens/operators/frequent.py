@@ -1,0 +1,56 @@
+"""One-pass heavy hitters with a guaranteed error bound (Misra-Gries summaries).
+
+Each task folds its Arrow batches into a summary of at most ``capacity``
+counters: batch counts are added, and when more than ``capacity`` keys are
+held, the ``(capacity+1)``-th largest count is subtracted from every counter
+and non-positive ones are dropped.  Each such step removes at least
+``capacity + 1`` times the subtracted amount from a total of at most ``T_p``
+(the task's rows), so every key is undercounted by at most
+``T_p / (capacity + 1)``.  Summaries of all tasks are then summed with a
+partial aggregation; the undercounts add up to at most ``T / (capacity + 1)``
+over the whole input.  The shuffle carries at most ``capacity`` rows per
+task, however many distinct keys the data holds, and no task ever holds more
+than ``capacity`` keys plus one batch.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def capacity_for(relative_error: float) -> int:
+    """Counters needed so that each estimate is within ``relative_error * T``."""
+    return int(math.ceil(1.0 / relative_error))
+
+
+def _summarize(key: str, capacity: int):
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = batch[key].value_counts(dropna=True).astype("int64")
+            summary = summary.add(counts, fill_value=0).astype("int64")
+            if len(summary) > capacity:
+                cut = summary.nlargest(capacity + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        if len(summary):
+            yield pd.DataFrame({key: summary.index.astype(object), "cnt": summary.to_numpy(dtype="int64")})
+    return fold
+
+
+def frequent_items(df: DataFrame, key: str, relative_error: float) -> DataFrame:
+    """Estimated counts ``(key, cnt)`` of the heavy keys of ``df``.
+
+    Every estimate is at most the true count and at least the true count
+    minus ``relative_error * T``, where ``T`` is the number of non-null keys.
+    Keys whose true count exceeds ``relative_error * T`` are always present.
+    """
+    capacity = capacity_for(relative_error)
+    schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("cnt", T.LongType())])
+    summaries = df.select(key).mapInPandas(_summarize(key, capacity), schema)
+    return summaries.groupBy(key).agg(F.sum("cnt").alias("cnt"))
