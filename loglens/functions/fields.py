@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = " "
@@ -39,6 +39,19 @@ def split_fields(line: Column | str, delimiter: str = SPACE) -> Column:
     return F.when((trimmed == F.lit("")) & (line != F.lit("")), F.array().cast("array<string>")).otherwise(pieces)
 
 
+def with_split(df: DataFrame, delimiter: str = SPACE, name: str = "f", line: str = "line",
+               keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` columns of ``df`` plus ``name``, the split fields of column ``line``.
+
+    The array comes out of a one-element ``explode``.  A generator is a
+    boundary for the optimizer: filters on values derived from the fields
+    cannot be pushed below it, so the line is split once per row instead of
+    once per reference in the pushed-down condition.
+    """
+    arr = F.array(split_fields(F.col(line), delimiter))
+    return df.select(*keep, F.explode(arr).alias(name))
+
+
 def split_all(line: Column | str, delimiter: str) -> Column:
     """Array of all fields of ``line``, trailing empty fields included.
 

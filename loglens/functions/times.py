@@ -22,11 +22,10 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def _month_number(abbrev: Column) -> Column:
-    expr = None
+    pairs = []
     for i, name in enumerate(MONTHS, start=1):
-        expr = (F.when(abbrev == name, F.lit(f"{i:02d}")) if expr is None
-                else expr.when(abbrev == name, F.lit(f"{i:02d}")))
-    return expr
+        pairs += [F.lit(name), F.lit(f"{i:02d}")]
+    return F.try_element_at(F.create_map(*pairs), abbrev)
 
 
 def _checked(text: Column) -> Column:

@@ -25,7 +25,7 @@ from loglens.sources import jdbc
 from loglens.sources.ranges import RangeStats, check_ranges, load_ranges
 from loglens.sources.tables import read_table
 from loglens.sources.weblog import load_http_log, parse_requests
-from loglens.functions.fields import SPACE, field, split_fields
+from loglens.functions.fields import SPACE, field, with_split
 from loglens.functions.ipv4 import ipv4_to_long
 from loglens.session import run_dir
 
@@ -198,8 +198,7 @@ def unmatched_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def access_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Access-log lines per coordinate pair, placing field 0 of each line in the ranges."""
     lines = read_table(spark, tables_dir, "access_log")
-    f = split_fields(F.col("line"), SPACE)
-    points = lines.select(ipv4_to_long(field(f, 0)).alias("ip_num"))
+    points = with_split(lines, SPACE, "f").select(ipv4_to_long(field(F.col("f"), 0)).alias("ip_num"))
     ranges = prepare_ranges(read_table(spark, tables_dir, "ip_ranges"))
     return count_in_ranges(points, ranges, COORDS, out="total_count")
 

@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.fields import SPACE, field, split_fields
+from loglens.functions.fields import SPACE, field, split_fields, with_split
 from loglens.functions.times import day_of, hour_of, seconds_of
 from loglens.operators.frequent import frequent_items
 from loglens.operators.sessions import sessionize
 from loglens.operators.topk import top_k, top_k_per_group
 from loglens.session import run_dir
-from loglens.sources.tables import read_table, read_text_folder
+from loglens.sources.tables import read_table, read_text_folder, table_path
 from loglens.sources.weblog import (
     ACCESS_PATH, access_time, client_ip, dedup_by_position, is_valid_referrer_line, load_access_log,
     referrer_url, split_quarantine,
@@ -34,7 +34,7 @@ def _access(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fields(lines: DataFrame) -> DataFrame:
-    return lines.select(split_fields(F.col("line"), SPACE).alias("f"))
+    return with_split(lines, SPACE, "f")
 
 
 # Line counts and visitors ----------------------------------------------------
@@ -45,7 +45,8 @@ def count_page_views(lines: DataFrame) -> DataFrame:
 
 
 def page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return count_page_views(_access(spark, tables_dir))
+    # Counting needs no parsing, so the table is read as stored, without spreading.
+    return count_page_views(spark.read.parquet(table_path(tables_dir, "access_log")))
 
 
 def page_views_from_text(spark: SparkSession, log_folder: str) -> DataFrame:

@@ -16,9 +16,23 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` split over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+
+    Parsing lines is the costly part of every job.  A small input stored as
+    one file would be parsed by a single task, so it is dealt round-robin to
+    all cores first.  Large inputs already have more splits than cores and
+    are left untouched, with no extra shuffle.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One Parquet table of ``tables_dir`` by name."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """One Parquet table of ``tables_dir`` by name, spread over all cores."""
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
 
 
 def read_text_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.fields import PIPE, SPACE, field, split_fields
+from loglens.functions.fields import PIPE, SPACE, field, split_fields, with_split
 from loglens.functions.ipv4 import ipv4_to_long
 from loglens.functions.times import access_time_text, compact_time_text
 
@@ -68,9 +68,10 @@ def load_http_log(lines: DataFrame) -> DataFrame:
 
 def parse_requests(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Request lines with ``ip`` (field 1), ``ip_num`` (null when invalid) and ``time``."""
-    f = split_fields(F.col("line"), PIPE)
+    parsed = with_split(lines, PIPE, "f", keep=keep)
+    f = F.col("f")
     ip = field(f, HTTP_IP)
-    return lines.select(
+    return parsed.select(
         *keep,
         F.size(f).alias("n_fields"),
         ip.alias("ip"),
@@ -93,8 +94,7 @@ def split_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Both outputs derive from one parsed projection, so a caller writing both
     tables can persist it once.
     """
-    f = split_fields(F.col("line"), SPACE)
-    tagged = lines.select("source_file", "line_no", "line", f.alias("fields"))
+    tagged = with_split(lines, SPACE, "fields", keep=("source_file", "line_no", "line"))
     tagged = tagged.withColumn("reason", quarantine_reason(F.col("fields"), F.col("line")))
     accepted = tagged.where(F.col("reason").isNull()).select(
         "source_file", "line_no", client_ip(F.col("fields")).alias("ip"), referrer_url(F.col("fields")).alias("url"))
