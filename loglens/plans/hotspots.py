@@ -84,7 +84,7 @@ def distinct_in_ranges(points: DataFrame, ranges: RangeTable, groups: tuple[str,
     return placed.groupBy(*groups).agg(F.count(F.lit(1)).alias(out))
 
 
-def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, RangeTable]:
+def hotspot_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, RangeTable]:
     requests = parse_requests(read_table(spark, tables_dir, "http_log"))
     return requests, prepare_ranges(read_table(spark, tables_dir, "ip_ranges"))
 
@@ -136,7 +136,7 @@ def jdbc_append_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "jdbc_append_rerun")
     url = jdbc.derby_url(f"{out}/database")
     props = jdbc.connection_properties(url)
-    requests, ranges = _inputs(spark, tables_dir)
+    requests, ranges = hotspot_inputs(spark, tables_dir)
     hotspot_counts(requests, ranges).write.parquet(f"{out}/counts")
     counts = spark.read.parquet(f"{out}/counts").withColumn("total_count", F.col("total_count").cast("int"))
     jdbc.ensure_table(spark, url, "iplocation", IPLOCATION_DDL, props)
@@ -147,26 +147,26 @@ def jdbc_append_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hotspot_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct client addresses (by number) per coordinate pair."""
-    requests, ranges = _inputs(spark, tables_dir)
+    requests, ranges = hotspot_inputs(spark, tables_dir)
     return distinct_in_ranges(requests, ranges, COORDS, out="visitors")
 
 
 def approx_hotspot_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct client addresses per coordinate pair."""
-    requests, ranges = _inputs(spark, tables_dir)
+    requests, ranges = hotspot_inputs(spark, tables_dir)
     est = distinct_in_ranges(requests, ranges, COORDS, out="visitors_estimate", approximate=True)
     return est.withColumn("visitors_estimate", F.col("visitors_estimate").cast("bigint"))
 
 
 def hotspots_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matched requests per country, province and city of the containing range."""
-    requests, ranges = _inputs(spark, tables_dir)
+    requests, ranges = hotspot_inputs(spark, tables_dir)
     return count_in_ranges(requests, ranges, PLACE, out="requests")
 
 
 def top_hotspots(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` coordinate pairs with the most requests, ranked."""
-    requests, ranges = _inputs(spark, tables_dir)
+    requests, ranges = hotspot_inputs(spark, tables_dir)
     top = hotspot_counts(requests, ranges).orderBy(F.desc("total_count"), "longitude", "latitude").limit(k)
     w = Window.orderBy(F.desc("total_count"), "longitude", "latitude")
     return top.select(F.row_number().over(w).alias("rank"), "longitude", "latitude", "total_count")
@@ -180,7 +180,7 @@ def unmatched_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests are counted per address first, so the join sees each address
     once.
     """
-    requests, ranges = _inputs(spark, tables_dir)
+    requests, ranges = hotspot_inputs(spark, tables_dir)
     reasons = (requests.where(F.col("ip_num").isNull())
                .select(F.when(F.col("n_fields") < 2, F.lit("no_ip")).otherwise(F.lit("bad_ip")).alias("reason"))
                .groupBy("reason").agg(F.count(F.lit(1)).alias("requests")))
@@ -205,7 +205,7 @@ def access_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hotspots_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matched requests per hour of their own time stamp and coordinate pair."""
-    requests, ranges = _inputs(spark, tables_dir)
+    requests, ranges = hotspot_inputs(spark, tables_dir)
     timed = requests.where(F.col("time").isNotNull()).withColumn("hour", hour_of(F.col("time")))
     counts = count_in_ranges(timed, ranges, COORDS, keys=("hour",), out="requests")
     return counts.select("hour", "longitude", "latitude", "requests")
