@@ -290,7 +290,7 @@ VISITOR_SESSIONS_SQL = f"""
     WITH t AS (SELECT ip, time, epoch(CAST(time AS TIMESTAMP)) AS s FROM ({_ACCESS_TIMED}) WHERE time IS NOT NULL),
     g AS (SELECT ip, time, s, CASE WHEN s - lag(s) OVER (PARTITION BY ip ORDER BY s) <= 1800 THEN 0 ELSE 1 END AS brk
           FROM t),
-    n AS (SELECT ip, time, sum(brk) OVER (PARTITION BY ip ORDER BY s, time ROWS UNBOUNDED PRECEDING) AS session_no
+    n AS (SELECT ip, time, sum(brk) OVER (PARTITION BY ip ORDER BY s, brk DESC ROWS UNBOUNDED PRECEDING) AS session_no
           FROM g)
     SELECT ip, CAST(session_no AS INTEGER) AS session_no, min(time) AS start_time, max(time) AS end_time,
            count(*) AS views
