@@ -16,18 +16,36 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` split over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+# Compressed input bytes worth one parsing task when a small table is spread out.
+BYTES_PER_TASK = 1 << 20
 
-    Parsing lines is the costly part of every job.  A small input stored as
-    one file would be parsed by a single task, so it is dealt round-robin to
-    all cores first.  Large inputs already have more splits than cores and
-    are left untouched, with no extra shuffle.
+
+def _input_bytes(df: DataFrame) -> int:
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for name in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
+def spread(df: DataFrame, max_partitions: int | None = None) -> DataFrame:
+    """``df`` dealt round-robin over more tasks when it has too few splits for its size.
+
+    Parsing lines is the costly part of every job.  A table stored as one
+    unsplittable file would be parsed by a single task, so it gets about one
+    task per megabyte of input, up to the cluster's parallelism.  Inputs that
+    already have that many splits, which is every large input, are left
+    untouched and cost no extra shuffle; tiny tables stay in one task.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    cap = max_partitions or df.sparkSession.sparkContext.defaultParallelism
+    have = df.rdd.getNumPartitions()
+    if have >= cap:
+        return df
+    want = min(cap, -(-_input_bytes(df) // BYTES_PER_TASK))
+    return df.repartition(want) if want > have else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
