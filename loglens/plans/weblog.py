@@ -22,7 +22,7 @@ from loglens.session import run_dir
 from loglens.sources.tables import read_table, read_text_folder, table_path
 from loglens.sources.weblog import (
     ACCESS_PATH, access_time, client_ip, dedup_by_position, is_valid_referrer_line, load_access_log,
-    referrer_url, split_quarantine,
+    quarantine_reason, referrer_url,
 )
 
 # Separator between URL and count in the rendered top-URL report: fourteen hyphens.
@@ -199,13 +199,35 @@ def access_log_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def access_log_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accepted lines saved as a parsed ``(ip, url)`` table, rejected ones with a reason.
 
-    Returns the quarantine table read back from where it was written.
+    Both tables come from one pass over the log: every row is written once
+    into a folder partitioned by ``part`` (``accepted`` or ``quarantine``),
+    and each table is a partition-pruned read of it.  Returns the quarantine
+    table read back from where it was written.
     """
     out = out_dir or run_dir(spark, "access_log_quarantine")
-    accepted, rejected = split_quarantine(_access(spark, tables_dir))
-    accepted.write.parquet(f"{out}/accepted")
-    rejected.write.parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    tagged = with_split(_access(spark, tables_dir), SPACE, "f", keep=("source_file", "line_no", "line"))
+    reason = quarantine_reason(F.col("f"), F.col("line"))
+    accepted = reason.isNull()
+    (tagged.select(
+        "source_file", "line_no",
+        F.when(accepted, client_ip(F.col("f"))).alias("ip"),
+        F.when(accepted, referrer_url(F.col("f"))).alias("url"),
+        F.when(~accepted, F.col("line")).alias("line"),
+        reason.alias("reason"),
+        F.when(accepted, F.lit("accepted")).otherwise(F.lit("quarantine")).alias("part"))
+     .write.partitionBy("part").parquet(out))
+    return quarantine_table(spark, out)
+
+
+def accepted_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The parsed ``source_file, line_no, ip, url`` rows written by :func:`access_log_quarantine`."""
+    return spark.read.parquet(out_dir).where(F.col("part") == "accepted").select("source_file", "line_no", "ip", "url")
+
+
+def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rejected ``source_file, line_no, line, reason`` rows written by :func:`access_log_quarantine`."""
+    return (spark.read.parquet(out_dir).where(F.col("part") == "quarantine")
+            .select("source_file", "line_no", "line", "reason"))
 
 
 def dedup_table(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None = None) -> DataFrame:

@@ -165,3 +165,15 @@ def test_text_sink_refuses_existing_folder(spark, tmp_path):
     assert sorted(r[0] for r in spark.read.text(out).collect()) == ["(,2)", "(a,b),1)"]
     with pytest.raises(Exception):
         words.save_word_counts(counts, out)
+
+
+def test_quarantine_splits_every_row_once(spark, odd_dir):
+    from loglens.plans import weblog
+    from loglens.session import run_dir
+    out = run_dir(spark, "quarantine_test")
+    rejected = weblog.access_log_quarantine(spark, odd_dir, out)
+    accepted = weblog.accepted_table(spark, out)
+    total = spark.read.parquet(f"{odd_dir}/access_log.parquet").count()
+    assert rejected.count() + accepted.count() == total
+    assert accepted.where("ip IS NULL OR url IS NULL").count() == 0
+    assert {r[0] for r in rejected.select("reason").distinct().collect()} <= {"blank", "bad_ip", "short"}
