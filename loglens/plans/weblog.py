@@ -10,7 +10,7 @@ its rows into a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.fields import SPACE, field, split_fields, with_split
@@ -139,6 +139,29 @@ def url_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.groupBy("url").agg(F.sum("n").alias("views"), F.count(F.lit(1)).alias("visitors"))
 
 
+# Scheme and host of a referrer URL, e.g. "http://www.shop.example".
+SITE_PATTERN = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)"
+
+
+def referrer_site(url: Column) -> Column:
+    """Scheme and host of a quoted referrer, ``''`` when it is not an absolute URL."""
+    unquoted = F.when(url.rlike(r'^".*"\z'), F.expr("substring(url, 2, length(url) - 2)")).otherwise(url)
+    return F.regexp_extract(unquoted, SITE_PATTERN, 1)
+
+
+def referrer_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per referring site: valid referrer lines and distinct client IP texts.
+
+    Separates clicks inside the shop from traffic sent by other sites.  Two
+    aggregation levels, (site, ip) first, keep a crawler's lines from
+    meeting in one task.
+    """
+    urls = valid_urls(_access(spark, tables_dir), {"ip": client_ip})
+    pairs = (urls.select(referrer_site(F.col("url")).alias("site"), "ip")
+             .groupBy("site", "ip").agg(F.count(F.lit(1)).alias("n")))
+    return pairs.groupBy("site").agg(F.sum("n").alias("views"), F.count(F.lit(1)).alias("visitors"))
+
+
 # Time-based reports -----------------------------------------------------------
 
 def timed_lines(lines: DataFrame) -> DataFrame:
@@ -339,3 +362,10 @@ ACCESS_LOG_QUARANTINE_SQL = f"""
 ACCESS_LOG_DEDUP_SQL = "SELECT DISTINCT source_file, line_no, line FROM access_log"
 
 HTTP_LOG_DEDUP_SQL = "SELECT DISTINCT source_file, line_no, line FROM http_log"
+
+REFERRER_SOURCES_SQL = f"""
+    SELECT regexp_extract(CASE WHEN regexp_full_match(f[11], '".*"') THEN f[11][2:-2] ELSE f[11] END,
+                          '^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)', 1) AS site,
+           count(*) AS views, count(DISTINCT f[1]) AS visitors
+    FROM ({_ACCESS_FIELDS})
+    WHERE len(f) > 10 AND f[11] <> '"-"' GROUP BY 1"""
