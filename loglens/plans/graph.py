@@ -25,7 +25,7 @@ def click_edges(lines: DataFrame, site: str = SITE) -> DataFrame:
     """``src, dst, weight``: one edge per internal click, aggregated by page pair."""
     f = with_split(lines, SPACE, "f").where(F.size(F.col("f")) > ACCESS_REFERRER)
     ref = field(F.col("f"), ACCESS_REFERRER)
-    unquoted = F.when(ref.rlike(r'^".*"\z'), F.expr("substring(f[10], 2, length(f[10]) - 2)")).otherwise(ref)
+    unquoted = F.when(ref.rlike(r'^".*"\z'), F.substring(ref, F.lit(2), F.length(ref) - 2)).otherwise(ref)
     clicks = f.select(unquoted.alias("ref"), field(F.col("f"), ACCESS_PATH).alias("dst"))
     internal = clicks.where(F.col("ref").startswith(site))
     rest = F.substring(F.col("ref"), len(site) + 1, 1 << 30)

@@ -145,7 +145,7 @@ SITE_PATTERN = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)"
 
 def referrer_site(url: Column) -> Column:
     """Scheme and host of a quoted referrer, ``''`` when it is not an absolute URL."""
-    unquoted = F.when(url.rlike(r'^".*"\z'), F.expr("substring(url, 2, length(url) - 2)")).otherwise(url)
+    unquoted = F.when(url.rlike(r'^".*"\z'), F.substring(url, F.lit(2), F.length(url) - 2)).otherwise(url)
     return F.regexp_extract(unquoted, SITE_PATTERN, 1)
 
 
