@@ -143,6 +143,15 @@ def mix(docs: DataFrame, size: Column, source: Column, order: Column, schedules:
             .orderBy(F.col("positions")[0].asc_nulls_last(), "place").drop("place"))
 
 
+def training_order(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id") -> DataFrame:
+    """All copies of ``docs`` that the mix takes, one row each, sorted by an added column with their training time."""
+    name = "position"
+    while name.lower() in map(str.lower, docs.columns):
+        name = f"mix_{name}"
+    mixed = mix(docs, word_count(F.col(text)), F.col(source), F.xxhash64(doc_id, text))
+    return mixed.select("row.*", F.explode("positions").alias(name)).orderBy(name, F.xxhash64(doc_id))
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document a mix of all sources takes, and when: one row per document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"),
