@@ -11,7 +11,8 @@ pairs of a large group of copies: it returns the groups that links connect.
    prefix shingles pair up groups whose sizes and positions allow the threshold.
 3. First, each group is paired only with a leader for each of its shingles: the group
    with the commonest prefix, which in a family of near copies is the text that they
-   stem from.  Members are verified on their texts, and links make components.
+   stem from.  Members are verified on their texts, and links make components.  Before
+   that, the parities of shingle counts rule out pairs that surely differ too much.
 4. Then the remaining pairs are taken, those between different components.
 
 Words are separated by ASCII white space, with A to Z in lower case.  A text with fewer
@@ -37,9 +38,10 @@ from loglens.session import run_dir
 from loglens.sources.tables import read_table
 
 BUCKETS = 1 << 16
+PARITIES = 1024
 LAST_ID = (1 << 63) - 1
 # The ids of texts to verify are broadcast only if there are at most so many.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 500_000
 
 
 def shingle_hashes(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,11 +60,14 @@ def shingle_hashes(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]
     return rows[whole], total[whole]
 
 
-def _distinct(rows: np.ndarray, hashes: np.ndarray, *before: np.ndarray) -> np.ndarray:
-    """Order of the different shingles of each row, by ``before`` and hash."""
-    order = np.lexsort((hashes, *before, rows))
-    same = (rows[order][1:] == rows[order][:-1]) & (hashes[order][1:] == hashes[order][:-1])
-    return order[np.append(True, ~same)] if len(order) else order
+def _row_sets(rows: np.ndarray, hashes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different hashes of each of ``count`` rows in order, with their row, and the size of each set."""
+    bounds = np.append(0, np.cumsum(np.bincount(rows, minlength=count)))
+    hashes = hashes.copy()
+    for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        hashes[first:last].sort()
+    new = np.append(True, (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1]))[:len(rows)]
+    return rows[new], hashes[new], np.bincount(rows[new], minlength=count)
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
@@ -79,13 +84,24 @@ def _count_buckets(size: int):
     return run
 
 
+def _parities(rows: np.ndarray, hashes: np.ndarray, count: int) -> np.ndarray:
+    """For each row a bit for each of ``PARITIES`` hash values: is the number of shingles with that value odd?"""
+    bits = np.zeros((count, PARITIES // 64), np.uint64)
+    np.bitwise_xor.at(bits, (rows, (hashes & np.uint64(PARITIES - 1)).astype(np.int64) >> 6), np.uint64(1) << (hashes & np.uint64(63)))
+    return bits
+
+
 def _prefixes(size: int, percent: int, counts: np.ndarray):
+    # Numbering the buckets from rare to common and putting that number in place of the old one orders the hashes.
+    rank = np.empty(BUCKETS, np.uint64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(BUCKETS, dtype=np.uint64)
+    ordered = np.sort(counts)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 2):
             rows, hashes = shingle_hashes(batch.column(2), size)
-            order = _distinct(rows, hashes, counts[_bucket(hashes)])
-            rows, hashes = rows[order], hashes[order]
-            n = np.bincount(rows, minlength=batch.num_rows)
+            hashes = (rank[_bucket(hashes)] << np.uint64(48)) | (hashes & np.uint64((1 << 48) - 1))
+            rows, hashes, n = _row_sets(rows, hashes, batch.num_rows)
             first = np.cumsum(n) - n
             keys = []
             for seed in (1, 2):
@@ -93,10 +109,11 @@ def _prefixes(size: int, percent: int, counts: np.ndarray):
                 keys.append(pa.array((sums[first + n] - sums[first]).view(np.int64)))
             length = np.where(n > 0, n + (-percent * n) // 100 + 1, 0)
             inside = np.arange(len(rows)) - first[rows] < length[rows]
-            common = np.bincount(rows[inside], counts[_bucket(hashes[inside])], batch.num_rows) / np.maximum(length, 1)
+            common = np.bincount(rows[inside], ordered[_bucket(hashes[inside])], batch.num_rows) / np.maximum(length, 1)
             prefix = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)).astype(np.int32)), pa.array(hashes[inside].view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(n.astype(np.int64)), *keys, pa.array(common), prefix],
-                                             names=["doc", "digest", "n", "key", "check", "common", "prefix"])
+            odd = pa.FixedSizeListArray.from_arrays(pa.array(_parities(rows, hashes, batch.num_rows).view(np.int64).ravel()), PARITIES // 64).cast(pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(n.astype(np.int64)), *keys, pa.array(common), prefix, odd],
+                                             names=["doc", "digest", "n", "key", "check", "common", "prefix", "odd"])
 
     return run
 
@@ -106,16 +123,11 @@ def _linked(size: int, percent: int):
         for large in batches:
             for half in small_batches(iter([large]), 2):
                 for batch in small_batches(iter([half]), 3):
-                    rows, hashes, sizes = [], [], np.zeros(batch.num_rows, np.int64)
-                    for side in (2, 3):
-                        r, h = shingle_hashes(batch.column(side), size)
-                        order = _distinct(r, h)
-                        rows.append(r[order])
-                        hashes.append(h[order])
-                        sizes += np.bincount(r[order], minlength=batch.num_rows)
-                    r, h = np.concatenate(rows), np.concatenate(hashes)
-                    different = np.bincount(r[_distinct(r, h)], minlength=batch.num_rows)
-                    take = pa.array(np.flatnonzero(100 * (sizes - different) >= percent * different))
+                    sides = [_row_sets(*shingle_hashes(batch.column(side), size), batch.num_rows) for side in (2, 3)]
+                    rows, hashes = (np.concatenate([side[k] for side in sides]) for k in (0, 1))
+                    order = np.argsort(rows, kind="stable")
+                    either = _row_sets(rows[order], hashes[order], batch.num_rows)[2]
+                    take = pa.array(np.flatnonzero(100 * (sides[0][2] + sides[1][2] - either) >= percent * either))
                     yield pa.RecordBatch.from_arrays([batch.column(0).take(take), batch.column(1).take(take)], names=["a", "b"])
 
     return run
@@ -134,6 +146,12 @@ def _fits(percent: int, a: Column, b: Column) -> Column:
             & (left * (100 + percent) >= percent * (a["n"] + b["n"])))
 
 
+def _may_link(percent: int, a: Column, b: Column) -> Column:
+    """False if the sets surely differ too much: a shingle in one of them only flips one parity."""
+    differ = F.aggregate(F.zip_with(a["odd"], b["odd"], lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    return differ * (100 + percent) <= (100 - percent) * (a["n"] + b["n"])
+
+
 def link_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``doc, digest, n, component`` for every row of ``docs (doc, digest, text)``.
 
@@ -145,19 +163,20 @@ def link_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     counts = np.zeros(BUCKETS, np.int64)
     counts[counted["bucket"]] = counted["n"]
     sets = _saved(docs.select("doc", "digest", "text").mapInArrow(
-        _prefixes(size, percent, counts), "doc long, digest long, n long, key long, check long, common double, prefix array<long>"), "shingle-sets")
+        _prefixes(size, percent, counts), "doc long, digest long, n long, key long, check long, common double, prefix array<long>, odd array<long>"), "shingle-sets")
 
     # One text stands for all equal sets; one set stands for all of its size and prefix.
     texts = (sets.where("n > 0").groupBy("key", "check").agg(F.min(F.struct("doc", "digest")).alias("text"), F.first("n").alias("n"),
-                                                             F.first("common").alias("common"), F.first("prefix").alias("prefix"))
-             .select("key", "check", "text", "n", "common", "prefix", F.xxhash64("prefix", "n").alias("grp")))
+                                                             F.first("common").alias("common"), F.first("prefix").alias("prefix"), F.first("odd").alias("odd"))
+             .select("key", "text", "n", "common", "prefix", "odd", F.xxhash64("prefix", "n").alias("grp")))
     texts = _saved(texts, "different-sets")
     groups = texts.groupBy("grp").agg(F.min("key").alias("head"), F.first("n").alias("n"), F.first("common").alias("common"), F.first("prefix").alias("prefix"))
     places = groups.select("grp", "n", "common", "head", F.posexplode("prefix").alias("at", "token"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         """The pairs ``a, b`` of set keys that are similar enough."""
-        pairs = _saved(pairs, "pairs")
+        a, b = (texts.select(F.col("key").alias(side), F.struct("n", "odd").alias(f"set_{side}")) for side in "ab")
+        pairs = _saved(pairs.join(a, "a").join(b, "b").where(_may_link(percent, F.col("set_a"), F.col("set_b"))).select("a", "b"), "pairs")
         keys = pairs.select(F.col("a").alias("key")).unionAll(pairs.select(F.col("b").alias("key"))).distinct()
         wanted = _saved(texts.select("key", "text.*").join(keys, "key"), "wanted-texts")
         if wanted.count() <= BROADCAST_ROWS:
@@ -171,8 +190,9 @@ def link_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     led = places.join(places.groupBy("token").agg(best), "token").where(_fits(percent, F.struct("n", "at"), F.col("lead")))
     leaders = led.select("grp", F.col("lead.head").alias("b")).distinct()
     own = texts.select("key", "grp")
-    first_links = verify(own.join(leaders.unionAll(groups.select("grp", F.col("head").alias("b"))).distinct(), "grp")
-                         .where("key != b").select(F.col("key").alias("a"), "b"))
+    first_pairs = _saved(own.join(leaders.unionAll(groups.select("grp", F.col("head").alias("b"))).distinct(), "grp")
+                         .where("key != b").select(F.greatest("key", "b").alias("a"), F.least("key", "b").alias("b")).distinct(), "leader-pairs")
+    first_links = verify(first_pairs)
     parts = connected_components(first_links)
     member = _saved(own.join(parts, own["key"] == parts["node"], "left").select("key", "grp", F.coalesce("component", "key").alias("part")), "parts")
 
@@ -184,8 +204,8 @@ def link_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     crossing = (a.join(b, "token").where((F.col("a.part") < F.col("b.part")) & _fits(percent, F.col("a"), F.col("b")))
                 .select("a.grp", "a.part", F.col("b.grp").alias("other_grp"), F.col("b.part").alias("other_part")).distinct())
     others = member.select(F.col("key").alias("b"), F.col("grp").alias("other_grp"), F.col("part").alias("other_part"))
-    rest = crossing.join(member, ["grp", "part"]).join(others, ["other_grp", "other_part"]).select(F.col("key").alias("a"), "b")
-    parts = connected_components(first_links.unionAll(verify(rest)))
+    rest = crossing.join(member, ["grp", "part"]).join(others, ["other_grp", "other_part"]).select(F.greatest("key", "b").alias("a"), F.least("key", "b").alias("b"))
+    parts = connected_components(first_links.unionAll(verify(rest.join(first_pairs, ["a", "b"], "left_anti"))))
 
     named = sets.join(parts, sets["key"] == parts["node"], "left").select("doc", "digest", "n", F.coalesce("component", "key").alias("part"))
     named = _saved(named, "named")
