@@ -64,8 +64,3 @@ def split_all(line: Column | str, delimiter: str) -> Column:
 def field(fields: Column, position: int) -> Column:
     """Zero-based field of an array, null when the array is shorter."""
     return F.get(fields, position)
-
-
-def n_fields(fields: Column) -> Column:
-    """Number of fields, as a 32-bit int."""
-    return F.size(fields)

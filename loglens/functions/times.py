@@ -70,6 +70,15 @@ def day_of(time_text: Column) -> Column:
 
 
 def seconds_of(time_text: Column) -> Column:
-    """Whole seconds from 1970-01-01 00:00:00 on the zone-free clock."""
+    """Whole seconds from 1970-01-01 00:00:00 on the zone-free clock.
+
+    The parts are put together by hand, as differences of time stamps go through
+    the session's time zone.
+    """
     ts = time_text.try_cast("timestamp_ntz")
-    return F.timestamp_diff("SECOND", F.expr(_EPOCH), ts)
+    return F.unix_date(ts.cast("date")).cast("long") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
+def text_of(seconds: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of seconds on the zone-free clock."""
+    return (F.expr(_EPOCH) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)).cast("string")

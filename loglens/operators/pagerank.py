@@ -56,4 +56,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
         ranks, dangling = new, row["dangling"]
         if row["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle within {max_iter} iterations")
     return ranks.select("node", "rank")

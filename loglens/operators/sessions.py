@@ -15,25 +15,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.functions.times import text_of
 
-def sessionize(events: DataFrame, client: str, seconds: str, time_text: str, gap: int = 1800) -> DataFrame:
+
+def sessionize(events: DataFrame, client: str, seconds: str, gap: int = 1800) -> DataFrame:
     """Sessions of ``events`` as ``client, session_no, start_time, end_time, views``.
 
-    ``seconds`` is an integer time column and ``time_text`` the same time as
-    fixed-width ``yyyy-MM-dd HH:mm:ss`` text, whose order is time order;
-    rows with a null time are ignored.  ``session_no`` counts from 1 in time
+    ``seconds`` is a time in seconds on the zone-free clock; rows with a null
+    time are ignored.  Only numbers are aggregated, so that a hash table takes the
+    lines in and no task sorts them.  ``session_no`` counts from 1 in time
     order per client.
     """
     timed = events.where(F.col(seconds).isNotNull())
     fragments = (timed.groupBy(client, F.floor(F.col(seconds) / gap).alias("_slice"))
                  .agg(F.min(seconds).alias("_first"), F.max(seconds).alias("_last"),
-                      F.min(time_text).alias("_first_text"), F.max(time_text).alias("_last_text"),
                       F.count(F.lit(1)).alias("_views")))
     w = Window.partitionBy(client).orderBy("_slice")
     starts = fragments.withColumn(
         "_new", F.coalesce((F.col("_first") - F.lag("_last").over(w)) > gap, F.lit(True)).cast("int"))
     numbered = starts.withColumn("session_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return (numbered.groupBy(client, "session_no")
-            .agg(F.min("_first_text").alias("start_time"), F.max("_last_text").alias("end_time"),
+            .agg(F.min("_first").alias("_start"), F.max("_last").alias("_end"),
                  F.sum("_views").alias("views"))
-            .withColumn("session_no", F.col("session_no").cast("int")))
+            .select(client, F.col("session_no").cast("int").alias("session_no"), text_of(F.col("_start")).alias("start_time"),
+                    text_of(F.col("_end")).alias("end_time"), "views"))

@@ -33,3 +33,15 @@ def top_k_per_group(df: DataFrame, groups: list[str], order: list[Column], k: in
     """The first ``k`` rows of each group under ``order``, ranked from 1."""
     w = Window.partitionBy(*groups).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def approx_top_k(df: DataFrame, key: str, k: int, relative_error: float) -> DataFrame:
+    """``key, cnt``: an estimate of the ``k`` most frequent non-null keys, most frequent first, ties by key.
+
+    Every count is within ``relative_error`` of the number of rows.  A summary that
+    tracks m keys in a table of twice that size errs by at most 3.5 / m of the rows.
+    """
+    tracked = max(k, -(-7 // (2 * relative_error)))
+    found = df.where(F.col(key).isNotNull()).agg(F.expr(f"approx_top_k({key}, {k}, {int(tracked)})").alias("top"))
+    return (found.select(F.explode("top").alias("t")).select(F.col("t.item").alias(key), F.col("t.count").alias("cnt"))
+            .orderBy(F.desc("cnt"), key))

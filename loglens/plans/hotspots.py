@@ -23,7 +23,7 @@ from loglens.functions.times import hour_of
 from loglens.operators.range_join import DEFAULT_BROADCAST_BYTES, join_ranges, should_broadcast
 from loglens.sources import jdbc
 from loglens.sources.ranges import RangeStats, check_ranges, load_ranges
-from loglens.sources.tables import read_table
+from loglens.sources.tables import read_table, read_text_folder
 from loglens.sources.weblog import load_http_log, parse_requests
 from loglens.functions.fields import SPACE, field, with_split
 from loglens.functions.ipv4 import ipv4_to_long
@@ -33,7 +33,7 @@ COORDS = ("longitude", "latitude")
 PLACE = ("country", "province", "city")
 
 # Column layout of the hot-spot table in the database.
-IPLOCATION_DDL = '"longitude" VARCHAR(1024), "latitude" VARCHAR(1024), "total_count" INT'
+IPLOCATION_COLUMNS = {"longitude": "VARCHAR(1024)", "latitude": "VARCHAR(1024)", "total_count": "INT"}
 IPLOCATION_TYPES = "longitude VARCHAR(1024), latitude VARCHAR(1024)"
 
 
@@ -94,52 +94,59 @@ def hotspot_counts(requests: DataFrame, ranges: RangeTable) -> DataFrame:
     return count_in_ranges(requests, ranges, COORDS, out="total_count")
 
 
-def ip_hotspots(spark: SparkSession, tables_dir: str, jdbc_url: str | None = None,
-                properties: dict[str, str] | None = None, rejected_path: str | None = None) -> DataFrame:
+def save_hotspots(http_lines: DataFrame, range_lines: DataFrame, out: str, jdbc_url: str, properties: dict[str, str]) -> DataFrame:
     """Requests per coordinate pair, appended to table ``iplocation`` of a database.
 
-    Requests whose IP field is missing or not a dotted IPv4 address go to a
-    Parquet folder of rejected rows.  The counts are computed once, saved,
-    and then appended to the database; the returned frame reads the saved
-    counts.
+    The request log is parsed once.  Address numbers and rejected lines, those
+    without a dotted IPv4 address, go to two parts of ``out/requests``; the counts
+    are made from the numbers and saved in ``out/counts``, which the result reads.
     """
-    out = run_dir(spark, "ip_hotspots")
-    if jdbc_url is None:
-        jdbc_url = jdbc.derby_url(f"{out}/database")
-    props = properties or jdbc.connection_properties(jdbc_url)
-    http = read_table(spark, tables_dir, "http_log")
-    requests = parse_requests(http, keep=("source_file", "line_no", "line"))
-    ranges = prepare_ranges(read_table(spark, tables_dir, "ip_ranges"))
-    hotspot_counts(requests, ranges).write.parquet(f"{out}/counts")
+    spark = http_lines.sparkSession
+    origin = tuple(c for c in ("source_file", "line_no") if c in http_lines.columns)
+    requests, bad = parse_requests(http_lines, keep=(*origin, "line")), F.col("ip_num").isNull()
+    (requests.select(*[F.when(bad, F.col(c)).alias(c) for c in (*origin, "line")], "ip_num",
+                     F.when(bad, F.when(F.col("n_fields") < 2, "no_ip").otherwise("bad_ip")).alias("reason"),
+                     F.when(bad, "rejected").otherwise("valid").alias("part"))
+     .write.partitionBy("part").parquet(f"{out}/requests"))
+    valid = spark.read.schema("ip_num long, part string").parquet(f"{out}/requests").where("part = 'valid'")
+    hotspot_counts(valid, prepare_ranges(range_lines)).write.parquet(f"{out}/counts")
     counts = spark.read.parquet(f"{out}/counts")
-    jdbc.ensure_table(spark, jdbc_url, "iplocation", IPLOCATION_DDL, props)
-    jdbc.write_table(counts.withColumn("total_count", F.col("total_count").cast("int")),
-                     jdbc_url, "iplocation", "append", props)
-    (requests.where(F.col("ip_num").isNull())
-     .select("source_file", "line_no", "line",
-             F.when(F.col("n_fields") < 2, F.lit("no_ip")).otherwise(F.lit("bad_ip")).alias("reason"))
-     .write.parquet(rejected_path or f"{out}/rejected"))
+    jdbc.ensure_table(spark, jdbc_url, "iplocation", IPLOCATION_COLUMNS, properties)
+    jdbc.write_table(counts.withColumn("total_count", F.col("total_count").cast("int")), jdbc_url, "iplocation", "append", properties)
     return counts
 
 
+def ip_hotspots(spark: SparkSession, tables_dir: str, jdbc_url: str | None = None, properties: dict[str, str] | None = None) -> DataFrame:
+    """Requests per coordinate pair, also appended to a database."""
+    out = run_dir(spark, "ip_hotspots")
+    url = jdbc_url or jdbc.embedded_url(spark, f"{out}/database")
+    return save_hotspots(read_table(spark, tables_dir, "http_log"), read_table(spark, tables_dir, "ip_ranges"), out, url,
+                         properties or jdbc.connection_properties(url))
+
+
+def ip_hotspots_from_text(spark: SparkSession, log_folder: str, ranges_folder: str, jdbc_url: str, properties: dict[str, str]) -> DataFrame:
+    """:func:`ip_hotspots` over folders of raw request logs and range files."""
+    return save_hotspots(read_text_folder(spark, log_folder), read_text_folder(spark, ranges_folder), run_dir(spark, "ip_hotspots"), jdbc_url, properties)
+
+
 def hotspots_db_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hot-spot table read back from the database with its stored schema."""
     out = run_dir(spark, "hotspots_db_import")
-    url = jdbc.derby_url(f"{out}/database")
+    url = jdbc.embedded_url(spark, f"{out}/database")
     props = jdbc.connection_properties(url)
-    ip_hotspots(spark, tables_dir, url, props, rejected_path=f"{out}/rejected")
+    ip_hotspots(spark, tables_dir, url, props)
     return jdbc.read_table(spark, url, "iplocation", props)
 
 
 def jdbc_append_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the hot-spot counts twice to one table, as a rerun does; every row appears twice."""
     out = run_dir(spark, "jdbc_append_rerun")
-    url = jdbc.derby_url(f"{out}/database")
+    url = jdbc.embedded_url(spark, f"{out}/database")
     props = jdbc.connection_properties(url)
     requests, ranges = hotspot_inputs(spark, tables_dir)
     hotspot_counts(requests, ranges).write.parquet(f"{out}/counts")
     counts = spark.read.parquet(f"{out}/counts").withColumn("total_count", F.col("total_count").cast("int"))
-    jdbc.ensure_table(spark, url, "iplocation", IPLOCATION_DDL, props)
+    jdbc.ensure_table(spark, url, "iplocation", IPLOCATION_COLUMNS, props)
     for _ in range(2):
         jdbc.write_table(counts, url, "iplocation", "append", props)
     return jdbc.read_table(spark, url, "iplocation", props)
@@ -181,18 +188,10 @@ def unmatched_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     once.
     """
     requests, ranges = hotspot_inputs(spark, tables_dir)
-    reasons = (requests.where(F.col("ip_num").isNull())
-               .select(F.when(F.col("n_fields") < 2, F.lit("no_ip")).otherwise(F.lit("bad_ip")).alias("reason"))
-               .groupBy("reason").agg(F.count(F.lit(1)).alias("requests")))
-    per_address = (requests.where(F.col("ip_num").isNotNull())
-                   .groupBy("ip_num").agg(F.count(F.lit(1)).alias("n")))
-    looked_up = join_ranges(per_address, ranges.df, "ip_num", how="left", broadcast=ranges.broadcast,
-                            payload=("longitude",))
-    no_range = (looked_up.where(F.col("longitude").isNull())
-                .agg(F.sum("n").alias("requests"))
-                .where(F.col("requests").isNotNull())
-                .select(F.lit("no_range").alias("reason"), F.col("requests").cast("bigint")))
-    return reasons.unionByName(no_range)
+    reason = F.when(F.col("ip_num").isNull(), F.when(F.col("n_fields") < 2, "no_ip").otherwise("bad_ip")).otherwise("no_range")
+    per_address = requests.groupBy("ip_num", reason.alias("reason")).agg(F.count(F.lit(1)).alias("n"))
+    looked_up = join_ranges(per_address, ranges.df, "ip_num", how="left", broadcast=ranges.broadcast, payload=("range_start",))
+    return looked_up.where(F.col("range_start").isNull()).groupBy("reason").agg(F.sum("n").alias("requests"))
 
 
 def access_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,18 +214,12 @@ def ip_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every request with the coordinates of its range, null when unplaced.
 
     With a broadcast range table this is a map-side left join.  Otherwise the
-    distinct addresses are placed first (bounded per bucket) and the result
-    joins back on the address number, an equi-join whose hot addresses the
-    adaptive skew-join handling splits.
+    requests of a busy address are dealt to many tasks.
     """
     http = read_table(spark, tables_dir, "http_log")
     requests = parse_requests(http, keep=("source_file", "line_no")).select("source_file", "line_no", "ip", "ip_num")
     ranges = prepare_ranges(read_table(spark, tables_dir, "ip_ranges"))
-    if ranges.broadcast:
-        return join_ranges(requests, ranges.df, "ip_num", how="left", broadcast=True, payload=COORDS)
-    addresses = requests.where(F.col("ip_num").isNotNull()).select("ip_num").distinct()
-    placed = join_ranges(addresses, ranges.df, "ip_num", broadcast=False, payload=COORDS)
-    return requests.join(placed, "ip_num", "left").select("source_file", "line_no", "ip", "ip_num", *COORDS)
+    return join_ranges(requests, ranges.df, "ip_num", how="left", broadcast=ranges.broadcast, payload=COORDS)
 
 
 def ipv4_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from loglens.functions.fields import SPACE, field, split_fields, with_split
 from loglens.functions.times import day_of, hour_of, seconds_of
-from loglens.operators.frequent import frequent_items
+from loglens.operators.topk import approx_top_k
 from loglens.operators.sessions import sessionize
 from loglens.operators.topk import top_k, top_k_per_group
 from loglens.session import run_dir
-from loglens.sources.tables import read_table, read_text_folder, table_path
+from loglens.sources.tables import read_table, read_text_folder
 from loglens.sources.weblog import (
     ACCESS_PATH, access_time, client_ip, dedup_by_position, is_valid_referrer_line, load_access_log,
     quarantine_reason, referrer_url,
@@ -45,8 +45,7 @@ def count_page_views(lines: DataFrame) -> DataFrame:
 
 
 def page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # Counting needs no parsing, so the table is read as stored, without spreading.
-    return count_page_views(spark.read.parquet(table_path(tables_dir, "access_log")))
+    return count_page_views(_access(spark, tables_dir))
 
 
 def page_views_from_text(spark: SparkSession, log_folder: str) -> DataFrame:
@@ -122,9 +121,18 @@ def format_report(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame
 
 
 def approx_top_urls(spark: SparkSession, tables_dir: str, k: int = 5, relative_error: float = 0.005) -> DataFrame:
-    """The ``k`` heaviest referrer URLs from mergeable frequent-item summaries, in one pass."""
-    est = frequent_items(valid_urls(_access(spark, tables_dir)), "url", relative_error)
-    return top_k(est, [F.desc("cnt"), F.asc("url")], k, rank_col=None)
+    """Estimate of the ``k`` most frequent valid referrer URLs, in one pass."""
+    return approx_top_k(valid_urls(_access(spark, tables_dir)), "url", k, relative_error)
+
+
+def unique_visitors_from_text(spark: SparkSession, log_folder: str) -> DataFrame:
+    """Unique visitors of a folder of raw log files."""
+    return count_unique_visitors(read_text_folder(spark, log_folder))
+
+
+def top_urls_from_text(spark: SparkSession, log_folder: str, k: int = 5) -> DataFrame:
+    """Top referrer URLs of a folder of raw log files."""
+    return top_urls_of(read_text_folder(spark, log_folder), k)
 
 
 def url_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,8 +210,26 @@ def top_urls_daily(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFram
 
 def visitor_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Each client's lines grouped into sessions split by more than ``gap_seconds`` of silence."""
-    t = timed_lines(_access(spark, tables_dir)).select("ip", "time", seconds_of(F.col("time")).alias("s"))
-    return sessionize(t, "ip", "s", "time", gap_seconds).select("ip", "session_no", "start_time", "end_time", "views")
+    t = timed_lines(_access(spark, tables_dir)).select("ip", seconds_of(F.col("time")).alias("s"))
+    return sessionize(t, "ip", "s", gap_seconds).select("ip", "session_no", "start_time", "end_time", "views")
+
+
+def status_codes_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per hour and HTTP status, to watch error rates; ``other`` where field 8 is no status."""
+    f = _fields(_access(spark, tables_dir)).select(access_time(F.col("f")).alias("time"), F.get("f", F.lit(8)).alias("code"))
+    status = F.when(F.col("code").rlike(r"^[0-9]{3}\z"), F.col("code")).otherwise("other")
+    return f.where(F.col("time").isNotNull()).groupBy(hour_of(F.col("time")).alias("hour"), status.alias("status")).agg(F.count(F.lit(1)).alias("views"))
+
+
+def crawler_share(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Share of each day's lines that comes from the ``k`` busiest client IP texts, to track crawler load."""
+    f = _fields(_access(spark, tables_dir)).select(client_ip(F.col("f")).alias("ip"), day_of(access_time(F.col("f"))).alias("day"))
+    views = f.groupBy("ip", "day").agg(F.count(F.lit(1)).alias("n"))
+    busiest = top_k(views.where(F.col("ip").isNotNull()).groupBy("ip").agg(F.sum("n").alias("n")), [F.desc("n"), F.asc("ip")], k, rank_col=None)
+    # The busiest clients are exactly k rows, so they are broadcast.
+    marked = views.where(F.col("day").isNotNull()).join(F.broadcast(busiest.select("ip", F.lit(True).alias("top"))), "ip", "left")
+    days = marked.groupBy("day").agg(F.sum("n").alias("views"), F.coalesce(F.sum(F.when(F.col("top"), F.col("n"))), F.lit(0)).alias("top_views"))
+    return days.withColumn("share", F.col("top_views") / F.col("views"))
 
 
 # Loading, cleaning and quarantine ------------------------------------------------
@@ -268,11 +294,6 @@ def http_log_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup_table(spark, tables_dir, "http_log")
 
 
-def request_paths(lines: DataFrame) -> DataFrame:
-    """``path`` (field 6) and ``url`` (field 10) of lines with more than 10 fields."""
-    f = _fields(lines).where(F.size(F.col("f")) > 10)
-    return f.select(field(F.col("f"), ACCESS_PATH).alias("path"), referrer_url(F.col("f")).alias("url"))
-
 
 # Reference SQL (DuckDB dialect, over a view per table) -------------------------
 # These state what the jobs above return; the tests compare both.  Fields are
@@ -320,6 +341,16 @@ PAGE_VIEWS_HOURLY_SQL = f"""
     SELECT substr(time, 1, 13) AS hour, count(*) AS views FROM ({_ACCESS_TIMED})
     WHERE time IS NOT NULL GROUP BY 1"""
 
+STATUS_CODES_HOURLY_SQL = f"""
+    SELECT substr(time, 1, 13) AS hour, CASE WHEN regexp_full_match(f[9], '[0-9]{{3}}') THEN f[9] ELSE 'other' END AS status, count(*) AS views
+    FROM ({_ACCESS_TIMED}) WHERE time IS NOT NULL GROUP BY 1, 2"""
+
+CRAWLER_SHARE_SQL = f"""
+    WITH top AS (SELECT f[1] AS ip FROM ({_ACCESS_FIELDS}) WHERE len(f) > 0 GROUP BY 1 ORDER BY count(*) DESC, ip LIMIT 10)
+    SELECT substr(time, 1, 10) AS day, count(*) AS views, count(*) FILTER (ip IN (SELECT ip FROM top)) AS top_views,
+           count(*) FILTER (ip IN (SELECT ip FROM top)) / count(*) AS share
+    FROM ({_ACCESS_TIMED}) WHERE time IS NOT NULL GROUP BY 1"""
+
 UNIQUE_VISITORS_DAILY_SQL = f"""
     SELECT substr(time, 1, 10) AS day, count(DISTINCT ip) AS visitors FROM ({_ACCESS_TIMED})
     WHERE time IS NOT NULL GROUP BY 1"""

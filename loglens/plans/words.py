@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.fields import SPACE, split_fields
-from loglens.operators.frequent import frequent_items
+from loglens.operators.topk import approx_top_k
 from loglens.operators.topk import top_k
 from loglens.session import run_dir
 from loglens.sources.tables import read_table, read_text_folder
@@ -88,10 +88,8 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.0
 
 
 def approx_word_top_k(spark: SparkSession, tables_dir: str, k: int = 20, relative_error: float = 0.0005) -> DataFrame:
-    """The ``k`` heaviest tokens from mergeable frequent-item summaries, in one pass."""
-    est = frequent_items(tokens_of(_corpus(spark, tables_dir)).select(F.col("token").alias("word")), "word",
-                         relative_error)
-    return top_k(est, [F.desc("cnt"), F.asc("word")], k, rank_col=None)
+    """Estimate of the ``k`` most frequent tokens, in one pass."""
+    return approx_top_k(tokens_of(_corpus(spark, tables_dir)).select(F.col("token").alias("word")), "word", k, relative_error)
 
 
 # Reference SQL (DuckDB dialect, over a view per table) -------------------------

@@ -103,7 +103,7 @@ def check_ranges(lines: DataFrame, bucket_bits: int = BUCKET_BITS) -> RangeStats
     parsed = parse_ranges(lines)
     buckets = F.when(F.col("well_formed"), F.sequence(
         F.shiftright("range_start", bucket_bits), F.shiftright("range_end", bucket_bits)))
-    exploded = parsed.select("well_formed", "range_start", "range_end", "longitude", "latitude",
+    exploded = parsed.select("well_formed", "range_start", "range_end", F.octet_length("line").alias("line_bytes"),
                              F.explode_outer(buckets).alias("bucket"))
     w = Window.partitionBy("bucket").orderBy("range_start", "range_end")
     flagged = exploded.withColumn("prev_end", F.lag("range_end").over(w))
@@ -113,7 +113,7 @@ def check_ranges(lines: DataFrame, bucket_bits: int = BUCKET_BITS) -> RangeStats
         F.count(F.when(~F.col("well_formed"), True)).alias("malformed"),
         F.count(F.when(F.col("well_formed") & (F.col("range_start") <= F.col("prev_end")), True)).alias("overlaps"),
         F.count(F.when(F.col("well_formed"), True)).alias("bucket_rows"),
-        F.sum(F.when(F.col("well_formed"), F.length("longitude") + F.length("latitude") + 48)).alias("bucket_bytes"),
+        F.sum(F.when(F.col("well_formed"), F.col("line_bytes") + 48)).alias("bucket_bytes"),
     ).first()
     stats = RangeStats(int(row["ranges"]), int(row["malformed"]), int(row["overlaps"]),
                        int(row["bucket_rows"]), int(row["bucket_bytes"] or 0))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loglens.functions.fields import COMMA, split_all, split_fields
+from loglens.functions.fields import COMMA, split_all, with_split
 from loglens.functions.numbers import strict_int, strict_long
 
 POLICIES = ("fail", "drop")
@@ -91,7 +91,7 @@ def load_delimited(lines: DataFrame, schema: T.StructType, policy: str = "fail",
     """
     if policy not in POLICIES:
         raise ValueError(f"policy must be one of {POLICIES}")
-    f = split_fields(F.col("line"), delimiter)
+    lines, f = with_split(lines, delimiter, "f", keep=("line",)), F.col("f")
     values = [_convert(F.get(f, i), sf.dataType).alias(sf.name) for i, sf in enumerate(schema.fields)]
     parsed = lines.select(F.col("line"), F.size(f).alias("_n"), *values)
     valid = F.col("_n") >= len(schema.fields)

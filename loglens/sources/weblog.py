@@ -29,10 +29,6 @@ HTTP_IP = 1
 NO_REFERRER = '"-"'
 
 
-def with_access_fields(lines: DataFrame) -> DataFrame:
-    """``lines`` plus ``fields``, the space-split array of each line."""
-    return lines.withColumn("fields", split_fields(F.col("line"), SPACE))
-
 
 def client_ip(fields: Column) -> Column:
     """Field 0: the client IP text, null for a line without fields."""
@@ -88,19 +84,6 @@ def quarantine_reason(fields: Column, line: Column) -> Column:
             .when(F.size(fields) <= ACCESS_REFERRER, F.lit("short")))
 
 
-def split_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted rows as ``source_file, line_no, ip, url`` and rejected rows with ``reason``.
-
-    Both outputs derive from one parsed projection, so a caller writing both
-    tables can persist it once.
-    """
-    tagged = with_split(lines, SPACE, "fields", keep=("source_file", "line_no", "line"))
-    tagged = tagged.withColumn("reason", quarantine_reason(F.col("fields"), F.col("line")))
-    accepted = tagged.where(F.col("reason").isNull()).select(
-        "source_file", "line_no", client_ip(F.col("fields")).alias("ip"), referrer_url(F.col("fields")).alias("url"))
-    rejected = tagged.where(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason")
-    return accepted, rejected
-
 
 def dedup_by_position(lines: DataFrame) -> DataFrame:
     """One row per ``(source_file, line_no)``: removes rows delivered twice.

@@ -141,7 +141,7 @@ HOTSPOT_KEYS = ["longitude", "latitude"]
 def hotspots_stream(lines: DataFrame, ranges: DataFrame, broadcast: bool = True) -> DataFrame:
     """Running requests per coordinate pair: a stream-static join with the validated ranges."""
     f = with_split(lines, PIPE, "f")
-    points = f.select(ipv4_to_long(field(F.col("f"), HTTP_IP)).alias("ip_num")).where(F.col("ip_num").isNotNull())
+    points = f.select(ipv4_to_long(field(F.col("f"), HTTP_IP)).alias("ip_num"), F.xxhash64("f").alias("line_hash")).where(F.col("ip_num").isNotNull())
     placed = join_ranges(points, ranges, "ip_num", broadcast=broadcast)
     return placed.groupBy("longitude", "latitude").agg(F.count(F.lit(1)).alias("total_count"))
 
@@ -159,7 +159,7 @@ def run_hotspots(spark: SparkSession, folder: str, ranges: DataFrame, url: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep database table ``table`` equal to the running totals, then read it back."""
     jdbc.ensure_table(spark, url, table,
-                      '"longitude" VARCHAR(1024), "latitude" VARCHAR(1024), "total_count" BIGINT', properties)
+                      {"longitude": "VARCHAR(1024)", "latitude": "VARCHAR(1024)", "total_count": "BIGINT"}, properties)
     stream = hotspots_stream(text_stream(spark, folder, max_files_per_trigger), ranges, broadcast)
     query = (stream.writeStream.outputMode("update").foreachBatch(database_merger(url, table, properties))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -1,5 +1,7 @@
 """Edge cases of parsing, lookup, loading and ranking, on small rows built here."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,9 +154,10 @@ def test_sessions_match_brute_force(spark):
     events = [("a", t) for t in [0, 1800, 3601, 3601, 5400, 7201]]
     events += [("b", t) for t in range(0, 20000, 7)]
     events += [("c", 1799), ("c", 1800), ("c", 3600), ("c", 5401)]
-    df = spark.createDataFrame(events, "ip string, s long").withColumn("t", F.lpad(F.col("s").cast("string"), 12, "0"))
-    got = {(r["ip"], r["session_no"]): (int(r["start_time"]), int(r["end_time"]), r["views"])
-           for r in sessionize(df, "ip", "s", "t", 1800).collect()}
+    df = spark.createDataFrame(events, "ip string, s long")
+    seconds = lambda text: int((datetime.fromisoformat(text) - datetime(1970, 1, 1)).total_seconds())
+    got = {(r["ip"], r["session_no"]): (seconds(r["start_time"]), seconds(r["end_time"]), r["views"])
+           for r in sessionize(df, "ip", "s", 1800).collect()}
     assert got == brute_sessions(events, 1800)
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from conftest import duck_rows
-from loglens.operators.frequent import frequent_items
+from loglens.operators.topk import approx_top_k
 from loglens.operators.pagerank import pagerank
 from loglens.plans import graph, hotspots, weblog, words
 
@@ -50,17 +50,14 @@ def test_click_path_rank_on_small_tables(spark, small_dir):
         assert got[k] == pytest.approx(want[k], abs=1e-8)
 
 
-def test_frequent_items_error_bound(spark):
+def test_approximate_top_keys_error_bound(spark):
     # Made-up skewed keys: a few heavy ones and a long tail.
     keys = ["h1"] * 500 + ["h2"] * 300 + ["h3"] * 120 + [f"t{i}" for i in range(2000)]
     df = spark.createDataFrame([(k,) for k in keys], "k string").repartition(4)
-    est = {r["k"]: r["cnt"] for r in frequent_items(df, "k", 0.01).collect()}
+    est = approx_top_k(df, "k", 3, 0.01).collect()
+    assert [r["k"] for r in est] == ["h1", "h2", "h3"]
     exact = Counter(keys)
-    total = len(keys)
-    for k, c in est.items():
-        assert exact[k] - 0.01 * total <= c <= exact[k]
-    for k in ("h1", "h2", "h3"):
-        assert k in est
+    assert all(abs(r["cnt"] - exact[r["k"]]) <= 0.01 * len(keys) for r in est)
 
 
 def test_approx_top_urls_bounds(spark, sf_dir):
