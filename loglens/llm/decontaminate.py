@@ -43,8 +43,13 @@ SPACES = " \t\n\x0b\x0c\r"
 def shingles(text: Column, size: int = SHINGLE) -> Column:
     """Hashes of all runs of ``size`` words, in order."""
     words = F.transform(F.split(F.btrim(F.lower(text), F.lit(SPACES)), r"[\x20\x09-\x0D]+"), lambda w: F.xxhash64(w))
-    return F.transform(F.filter(F.arrays_zip(*[(words if k == 0 else F.slice(words, k + 1, F.size(words))).alias(str(k)) for k in range(size)]),
-                                lambda s: s[str(size - 1)].isNotNull()), lambda s: F.xxhash64(s))
+
+    def runs(words: Column) -> Column:
+        first = F.slice(words, 1, F.greatest(F.size(words) - size + 1, F.lit(0)))
+        return F.transform(first, lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, size)]))
+
+    # The outer array of one element lets the inner function read the words without making them anew.
+    return F.get(F.transform(F.array(words), runs), F.lit(0))
 
 
 def simhash(hashes: Column) -> Column:
