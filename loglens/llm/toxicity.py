@@ -130,12 +130,13 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
     chosen = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(sample_rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").persist()
     words = sample.select("toxic", F.split(F.lower("text"), r"[^\p{L}]+").alias("words"))
-    pairs = F.transform("words", lambda w, i: F.struct(w.alias("word"), F.get("words", i + 1).alias("next")))
+    pairs = F.transform("words", lambda w, i: F.struct(w.alias("word"), F.hash(F.get("words", i + 1)).alias("next")))
     stems = F.transform(pairs, lambda p: F.struct(F.concat(F.substring(p["word"], 1, STEM), F.lit("*")).alias("word"), p["next"].alias("next")))
     uses = words.select("toxic", F.explode(F.concat(pairs, stems)).alias("use")).where("use.word not in ('', '*')").distinct()
-    counts = uses.groupBy("use.word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+    counts = uses.groupBy("use.word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).persist()
     bad, good = counts.agg(F.coalesce(F.sum("bad"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0))).first()
     if not bad or not good:
+        counts.unpersist()
         sample.unpersist()
         return ToxicModel()
     prior = LEAST_PRIOR + PRIOR_WORDS * (F.col("bad") + F.col("good")) / (bad + good)
@@ -144,6 +145,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
     lexicon = (counts.withColumn("odds", odds("bad", bad) - odds("good", good))
                .where((F.col("odds") / spread >= SURE_Z) & (F.col("odds") >= LEAST_ODDS))
                .orderBy((F.col("odds") / spread).desc(), "word").limit(LEXICON_WORDS).toPandas())
+    counts.unpersist()
     model = ToxicModel(dict(zip(lexicon["word"], lexicon["odds"])))
     if len(lexicon):
         model.decay = _chance_decay(lexicon["good"].to_numpy(float) / good, lexicon["odds"].to_numpy(float), model.other)
