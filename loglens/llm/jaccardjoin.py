@@ -171,7 +171,7 @@ def link_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
              .select("key", "text", "n", "common", "prefix", "odd", F.xxhash64("prefix", "n").alias("grp")))
     texts = _saved(texts, "different-sets")
     groups = texts.groupBy("grp").agg(F.min("key").alias("head"), F.first("n").alias("n"), F.first("common").alias("common"), F.first("prefix").alias("prefix"))
-    places = groups.select("grp", "n", "common", "head", F.posexplode("prefix").alias("at", "token"))
+    places = groups.select("grp", "n", F.col("common").cast("long").alias("common"), "head", F.posexplode("prefix").alias("at", "token"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         """The pairs ``a, b`` of set keys that are similar enough."""
@@ -186,7 +186,7 @@ def link_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
         sides = sides.join(found.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
         return _saved(sides.select("a", "b", "text_a", "text_b").mapInArrow(_linked(size, percent), "a long, b long").distinct(), "links")
 
-    best = F.max(F.struct("common", "head", "grp", "n", "at")).alias("lead")
+    best = F.max(F.struct("common", "head", "n", "at")).alias("lead")
     led = places.join(places.groupBy("token").agg(best), "token").where(_fits(percent, F.struct("n", "at"), F.col("lead")))
     leaders = led.select("grp", F.col("lead.head").alias("b")).distinct()
     own = texts.select("key", "grp")
