@@ -306,7 +306,7 @@ _ACCESS_FIELDS = """
     FROM access_log"""
 
 _ACCESS_TIMED = f"""
-    SELECT f, f[1] AS ip,
+    SELECT source_file, line_no, f, f[1] AS ip,
            strftime(try_strptime(substr(f[4], 2), '%d/%b/%Y:%H:%M:%S'), '%Y-%m-%d %H:%M:%S') AS time
     FROM ({_ACCESS_FIELDS})
     WHERE regexp_full_match(f[4], '\\[[0-9]{{2}}/[A-Z][a-z]{{2}}/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')

@@ -54,6 +54,19 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_words(_corpus(spark, tables_dir))
 
 
+def word_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A search index: for every word the files that contain it, weighted by how telling it is for the file.
+
+    Counts are reduced to one row per word and file first, so a word that is in all
+    files has one row for each, and the join can split it.
+    """
+    lines = _corpus(spark, tables_dir)
+    total = lines.select("source_file").distinct().count()
+    counts = tokens_of(lines, keep=("source_file",)).groupBy(F.col("token").alias("word"), "source_file").agg(F.count(F.lit(1)).alias("cnt"))
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    return counts.join(files, "word").select("word", "source_file", "cnt", "files", (F.col("cnt") * F.log(F.lit(total) / F.col("files"))).alias("weight"))
+
+
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every token occurrence with the file and line it came from."""
     return tokens_of(_corpus(spark, tables_dir), keep=("source_file", "line_no"))
@@ -112,3 +125,8 @@ WORD_TOP_K_SQL = f"""
 DISTINCT_WORDS_SQL = f"SELECT count(DISTINCT token) AS words, count(token) AS tokens FROM ({_TOKENS})"
 
 TEXT_SINK_SQL = f"SELECT '(' || word || ',' || CAST(cnt AS VARCHAR) || ')' AS line FROM ({WORD_COUNT_SQL})"
+
+WORD_INDEX_SQL = f"""
+    WITH c AS (SELECT token AS word, source_file, count(*) AS cnt FROM ({TOKENIZE_SQL}) GROUP BY 1, 2)
+    SELECT word, source_file, cnt, files, cnt * ln((SELECT count(DISTINCT source_file) FROM corpus_lines) / files) AS weight
+    FROM c JOIN (SELECT word, count(*) AS files FROM c GROUP BY 1) USING (word)"""
