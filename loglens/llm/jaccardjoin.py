@@ -170,8 +170,9 @@ def link_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
                                                              F.first("common").alias("common"), F.first("prefix").alias("prefix"), F.first("odd").alias("odd"))
              .select("key", "text", "n", "common", "prefix", "odd", F.xxhash64("prefix", "n").alias("grp")))
     texts = _saved(texts, "different-sets")
-    groups = texts.groupBy("grp").agg(F.min("key").alias("head"), F.first("n").alias("n"), F.first("common").alias("common"), F.first("prefix").alias("prefix"))
-    places = groups.select("grp", "n", F.col("common").cast("long").alias("common"), "head", F.posexplode("prefix").alias("at", "token"))
+    groups = texts.groupBy("grp").agg(F.min("key").alias("head"), F.first("n").alias("n"), F.first("common").alias("common"), F.first("prefix").alias("prefix"),
+                                      F.count("*").alias("members"))
+    places = groups.select("grp", "n", F.col("common").cast("long").alias("common"), "head", "members", F.posexplode("prefix").alias("at", "token"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         """The pairs ``a, b`` of set keys that are similar enough."""
@@ -186,18 +187,21 @@ def link_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
         sides = sides.join(found.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
         return _saved(sides.select("a", "b", "text_a", "text_b").mapInArrow(_linked(size, percent), "a long, b long").distinct(), "links")
 
-    best = F.max(F.struct("common", "head", "n", "at")).alias("lead")
-    led = places.join(places.groupBy("token").agg(best), "token").where(_fits(percent, F.struct("n", "at"), F.col("lead")))
-    leaders = led.select("grp", F.col("lead.head").alias("b")).distinct()
+    # A shingle in the prefix of one set only, as most are, pairs nothing.
+    tokens = places.groupBy("token").agg(F.max(F.struct("common", "head", "n", "at")).alias("lead"), F.sum("members").alias("sets")).where("sets > 1")
+    shared = _saved(places.select("grp", "n", "at", "token").join(tokens, "token")
+                    .select("grp", "n", "at", "token", F.when(_fits(percent, F.struct("n", "at"), F.col("lead")), F.col("lead.head")).alias("leader")), "shared-shingles")
+    leaders = shared.where("leader is not null").select("grp", F.col("leader").alias("b"))
     own = texts.select("key", "grp")
-    first_pairs = _saved(own.join(leaders.unionAll(groups.select("grp", F.col("head").alias("b"))).distinct(), "grp")
+    heads = own.groupBy("grp").agg(F.min("key").alias("b"))
+    first_pairs = _saved(own.join(leaders.unionAll(heads).distinct(), "grp")
                          .where("key != b").select(F.greatest("key", "b").alias("a"), F.least("key", "b").alias("b")).distinct(), "leader-pairs")
     first_links = verify(first_pairs)
     parts = connected_components(first_links)
     member = _saved(own.join(parts, own["key"] == parts["node"], "left").select("key", "grp", F.coalesce("component", "key").alias("part")), "parts")
 
     # Shingles whose groups all lie in one component have nothing more to link.
-    spots = places.select("grp", "n", "at", "token").join(member.select("grp", "part").distinct(), "grp")
+    spots = shared.select("grp", "n", "at", "token").join(member.select("grp", "part").distinct(), "grp")
     mixed = spots.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("token")
     spots = _saved(spots.join(mixed, "token"), "open-shingles")
     a, b = (spots.select("token", F.struct("grp", "part", "n", "at").alias(side)) for side in "ab")
