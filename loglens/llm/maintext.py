@@ -7,6 +7,10 @@ each other, and blocks of the same parent, are tied together by further edges.
 maximum flow gives the cheapest way to part content from boilerplate, so a short line
 inside an article stays with it and a long one inside a menu goes.
 
+Names such as "search" or "related" mark boilerplate around an article, but inside one they
+may as well name its subject.  There they count only if the element also looks like
+boilerplate: mostly links, no text of some length, or a form with little text.
+
 Character references are decoded, white space inside a block becomes one space, and
 blocks are joined by line breaks.  Defined cases: a null, empty or text-free page has
 an empty text; unclosed and stray tags are tolerated; a comment, script or attribute
@@ -28,23 +32,37 @@ from loglens.sources.tables import read_table
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|select|iframe)\b.*?(?:</\1\s*>|\Z)"""
                     r"""|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S | re.I)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 VOID = set("area base col embed hr img input link meta param source track wbr br".split())
 CONTENT_TAGS = {"article": 4.0, "main": 3.0}
 BOILERPLATE_TAGS = dict.fromkeys("nav footer aside form menu dialog button fieldset header head".split(), -9.0)
-CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|post|entry|story|main|body|text)(?:$|[\s_-])", re.I)
-BOILERPLATE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|header|masthead|footer|side-?bar|aside|cookies?|consent|notice|alert|"
-                               r"popup|modal|comments?|repl(?:y|ies)|disqus|share|sharing|social|related|recommend\w*|breadcrumbs?|pagination|login|search|"
-                               r"subscribe|newsletter|widget|complementary|contentinfo|navigation)(?:$|[\s_-])", re.I)
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+
+
+def _named(words: str) -> re.Pattern[str]:
+    return re.compile(rf"(?:^|[\s_-])(?:{words})(?:$|[\s_-])", re.I)
+
+
+CONTENT_NAMES = _named("article|content|post|entry|story|main|body|text")
+# Text by others than the author, which may read like the article itself.
+FOREIGN = r"ads?|advert\w*|sponsor\w*|promo\w*|side-?bar|comments?|repl(?:y|ies)|newsletter"
+DOUBTFUL = (rf"{FOREIGN}|banner|nav\w*|menu|masthead|footer|aside|cookies?|consent|notice|alert|popup|modal|disqus|share|sharing|social|related|recommend\w*|"
+            r"breadcrumbs?|pagination|login|search|subscribe|widget|complementary|contentinfo|navigation")
+BOILERPLATE_NAMES, DOUBTFUL_NAMES = _named(f"{DOUBTFUL}|header"), _named(DOUBTFUL)
+FOREIGN_CLASSES = re.compile(rf"(?:^|\s)(?:{FOREIGN})(?:[_-]?(?:list|area|section|thread|body|content|text|wrapper|container|box|item|slot|unit|\d+))*(?:$|\s)", re.I)
+# An element looks like boilerplate with a larger share of links, or if its longest text has fewer words (with a form, without one).
+LINK_SHARE, FORM_WORDS, FEW_WORDS = 1 / 3, 30, 8
 NEXT_TO, SAME_PARENT = 0.5, 1.0
 
 
 def blocks(page: str) -> list[tuple[str, float, int]]:
     """The text blocks of a page in order: text, evidence for content, parent element."""
     out: list[tuple[str, float, int]] = []
-    stack: list[tuple[str, float, int, bool]] = [("", 0.0, 0, False)]  # element, evidence, number, inside an article
+    stack: list[tuple[str, float, int, bool, int]] = [("", 0.0, 0, False, 0)]  # element, evidence, number, inside an article, innermost doubt
+    doubts = [[0, 0, 0, 0, 0]]  # elements with a doubtful name: doubt around it, characters, those in links, words of the longest text, forms
+    doubt_of: list[int] = []
     sectioned = re.search(r"<(?:article|main)\b", page, re.I) is not None
     pieces: list[str] = []
     linked = in_link = 0
@@ -54,10 +72,13 @@ def blocks(page: str) -> list[tuple[str, float, int]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            tag, evidence, number, inside = stack[-1]
+            tag, evidence, number, inside, doubt = stack[-1]
             words = text.count(" ") + 1
+            doubt_of.append(doubt)
+            seen = doubts[doubt]
+            seen[1:4] = seen[1] + len(text), seen[2] + min(linked, len(text)), max(seen[3], words)
             evidence += min(words / 10, 2.0) - 4.0 * min(linked / len(text), 1.0) - (4.0 if sectioned and not inside else 0.0)
-            parent = stack[-2][2] if len(stack) > 1 and tag in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "td", "dd", "dt") else number
+            parent = stack[-2][2] if len(stack) > 1 and (tag in HEADINGS or tag in ("p", "li", "td", "dd", "dt")) else number
             out.append((text, evidence + (1.0 if tag == "h1" else 0.0), parent))
         pieces.clear()
         linked = 0
@@ -75,6 +96,8 @@ def blocks(page: str) -> list[tuple[str, float, int]]:
         if not tag or tag in INLINE:
             continue
         close()
+        if tag in ("form", "input", "button"):
+            doubts[stack[-1][4]][4] = 1
         if m[2]:
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i][0] == tag:
@@ -83,18 +106,32 @@ def blocks(page: str) -> list[tuple[str, float, int]]:
         elif tag not in VOID:
             if tag in ("p", "li") and stack[-1][0] == tag:
                 stack.pop()
-            _, evidence, _, inside = stack[-1]
-            names = " ".join(n.strip("\"'") for n in NAMES.findall(m[4])) if m[4] else ""
+            _, evidence, _, inside, doubt = stack[-1]
+            # Ids of headings and paragraphs are made from their text.
+            named = [(kind.lower(), n.strip("\"'")) for kind, n in NAMES.findall(m[4])] if m[4] else []
+            names = " ".join(n for kind, n in named if kind != "id" or tag != "p" and tag not in HEADINGS)
             own = CONTENT_TAGS.get(tag, 0.0) + (0.0 if tag == "header" and inside else BOILERPLATE_TAGS.get(tag, 0.0))
             if names and tag not in ("html", "body", "article", "main") or "comment" in names:
-                own += -9.0 if BOILERPLATE_NAMES.search(names) else 2.0 if CONTENT_NAMES.search(names) else 0.0
+                if not (DOUBTFUL_NAMES if inside else BOILERPLATE_NAMES).search(names):
+                    own += 2.0 if CONTENT_NAMES.search(names) else 0.0
+                elif not inside or any(kind == "class" and FOREIGN_CLASSES.search(n) for kind, n in named):
+                    own -= 9.0
+                elif tag not in HEADINGS:
+                    doubts.append([doubt, 0, 0, 0, 0])
+                    doubt = len(doubts) - 1
             if m[4] and HIDDEN.search(m[4]):
                 own -= 9.0
             elements += 1
-            stack.append((tag, evidence + own, elements, inside or tag in CONTENT_TAGS))
+            stack.append((tag, evidence + own, elements, inside or tag in CONTENT_TAGS, doubt))
     pieces.append(page[at:])
     close()
-    return out
+    for around, length, links, longest, form in reversed(doubts[1:]):
+        outer = doubts[around]
+        outer[1:] = outer[1] + length, outer[2] + links, max(outer[3], longest), outer[4] | form
+    against = [0.0]
+    for around, length, links, longest, form in doubts[1:]:
+        against.append(against[around] + (9.0 if links > LINK_SHARE * length or longest < (FORM_WORDS if form else FEW_WORDS) else 0.0))
+    return [(text, evidence - against[doubt], parent) for (text, evidence, parent), doubt in zip(out, doubt_of)]
 
 
 def content_side(evidence: list[float], ties: dict[tuple[int, int], float]) -> list[bool]:

@@ -213,6 +213,18 @@ def test_main_text_of_pages():
     assert maintext.main_text("<p>only text " + "word " * 30) == ("only text " + "word " * 30).strip()
 
 
+def test_names_inside_an_article_may_be_its_subject():
+    said = "This part of the article explains at some length what its heading promises."
+    links = "".join(f"<li><a href=/{i}>Another story</a></li>" for i in range(5))
+    page = f"""<nav><a href=/>Home</a></nav><article><div class="entry-header"><h1>Title</h1></div><p>{said}</p>
+      <h2 id="search">Search</h2><p id="share">{said}</p><section id="related-work"><h2>Related work</h2><p>{said}</p></section>
+      <section id="social-history"><h2 class="header">Social history</h2><p>{said}</p><div class="notice"><p>{said}</p></div></section>
+      <div class="related"><h3>Related</h3><ul>{links}</ul></div><div class="social-share">Share this</div>
+      <div class="search"><input name=q> Type what you look for and press the key</div>
+      <div class="comment-list"><p>{said}</p></div></article>"""
+    assert maintext.main_text(page).split("\n") == ["Title", said, "Search", said, "Related work", said, "Social history", said, said]
+
+
 def test_cut_is_the_cheapest():
     rng = np.random.default_rng(1)
     for _ in range(60):
