@@ -30,7 +30,8 @@ from pyspark.sql.types import StringType
 
 from loglens.sources.tables import read_table
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|select|iframe)\b.*?(?:</\1\s*>|\Z)"""
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:"[^"]*"|'[^']*'|[^>"'])*/>"""
+                    r"""|<(script|style|noscript|template|textarea|title|svg|select|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"""
                     r"""|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S | re.I)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
@@ -63,7 +64,7 @@ def blocks(page: str) -> list[tuple[str, float, int]]:
     stack: list[tuple[str, float, int, bool, int]] = [("", 0.0, 0, False, 0)]  # element, evidence, number, inside an article, innermost doubt
     doubts = [[0, 0, 0, 0, 0]]  # elements with a doubtful name: doubt around it, characters, those in links, words of the longest text, forms
     doubt_of: list[int] = []
-    sectioned = re.search(r"<(?:article|main)\b", page, re.I) is not None
+    sectioned = re.search(r"<(?:article|main)(?=[\s/>])", page, re.I) is not None
     pieces: list[str] = []
     linked = in_link = 0
     elements = at = 0

@@ -225,6 +225,13 @@ def test_names_inside_an_article_may_be_its_subject():
     assert maintext.main_text(page).split("\n") == ["Title", said, "Search", said, "Related work", said, "Social history", said, said]
 
 
+def test_skipped_elements_end_where_they_should():
+    said = "A text of some length that has to stay on the page."
+    for mark in ('<svg class="icon" viewBox="0 0 9 9"/>', "<svg/>", "<title-bar></title-bar>", "<select-menu>", "<main-menu></main-menu>", "<svg><path d='M0'/>no</svg>",
+                 "<svg a='>'><path/>no</svg>"):
+        assert maintext.main_text(f"<div>{mark}<p>{said}</p></div><p>{said}</p>") == f"{said}\n{said}", mark
+
+
 def test_cut_is_the_cheapest():
     rng = np.random.default_rng(1)
     for _ in range(60):
