@@ -33,9 +33,11 @@ KINDS = ("assign", "access", "hex", "random")
 MIN_ASSIGNED = 12
 LONG_TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 FALSE_SHARE = 0.01
-# Encodings from narrow to wide: name, form, symbols.
-ENCODINGS = (("hex", "^[0-9A-Fa-f]+$", "0123456789abcdef"), ("base32", "^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
-             ("base64", "", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"))
+SMALL, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+CAPITALS = SMALL.upper()
+# Encodings from narrow to wide: form, symbols.  Those in small letters only take tokens of either case.
+ENCODINGS = (("^[0-9A-Fa-f]+$", DIGITS + "abcdef"), ("^([A-Z2-7]+|[a-z2-7]+)$", SMALL + "234567"), ("^([A-Z0-9]+|[a-z0-9]+)$", SMALL + DIGITS),
+             ("^[A-Za-z0-9]+$", CAPITALS + SMALL + DIGITS), ("", CAPITALS + SMALL + DIGITS + "+/"))
 # Ordinary writing: chance that two letters of a text are equal, its spread, and how often the kind of character changes.
 SAME_LETTER, SAME_LETTER_SPREAD, CHANGE_RATE = 0.065, 0.0018, 0.08
 WORST_Z = 3.3
@@ -63,6 +65,12 @@ def _upper_tail(z: Column) -> Column:
     return F.when(z >= 0, tail).otherwise(1 - tail)
 
 
+def _change_rate(symbols: str) -> float:
+    """How often the kind of character changes in random symbols."""
+    kinds = [sum(c in kind for c in symbols) for kind in (SMALL, CAPITALS, DIGITS, "+/")]
+    return 1 - sum(n * n for n in kinds) / len(symbols) ** 2
+
+
 def _test(match: Column) -> Column:
     """``start, end, n`` of a token with ``worst``, its largest deviation from random symbols, and ``chance``, that of ordinary writing."""
     token, n = match["text"], F.length(match["text"]).cast("double")
@@ -72,8 +80,8 @@ def _test(match: Column) -> Column:
         return F.aggregate(F.array(*map(F.lit, symbols)), F.lit(0.0),
                            lambda a, c: a + F.pow(n - F.length(F.replace(plain, c, F.lit(""))), 2))
 
-    width, total = F.lit(64.0), squares(ENCODINGS[-1][2])
-    for _, form, symbols in reversed(ENCODINGS[:-1]):
+    width, total = F.lit(float(len(ENCODINGS[-1][1]))), squares(ENCODINGS[-1][1])
+    for form, symbols in reversed(ENCODINGS[:-1]):
         width = F.when(token.rlike(form), float(len(symbols))).otherwise(width)
         total = F.when(token.rlike(form), squares(symbols)).otherwise(total)
     changes = F.regexp_count(token, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+")) - 1
@@ -87,7 +95,9 @@ def _test(match: Column) -> Column:
 
 
 def _judge(t: Column) -> Column:
-    random_change = F.when(t["width"] == 16, 0.47).when(t["width"] == 32, 0.3).otherwise(0.65)
+    random_change = F.lit(_change_rate(ENCODINGS[-1][1]))
+    for _, symbols in ENCODINGS[:-1]:
+        random_change = F.when(t["width"] == len(symbols), _change_rate(symbols)).otherwise(random_change)
     pairs = t["n"] - 1
     uneven = (t["chi2"] - (t["width"] - 1)) / F.sqrt(2 * (t["width"] - 1))
     still = (pairs * random_change - t["changes"]) / F.sqrt(pairs * random_change * (1 - random_change))

@@ -148,6 +148,17 @@ def test_secrets_are_found_in_place(spark):
     assert got == [("assign", f"Api_Key = '{'a1' * 8}"), ("hex", "a1" * 8), ("access", key), ("random", random)]
 
 
+def test_random_tokens_are_found_in_every_encoding(spark):
+    small, digits, rng = "abcdefghijklmnopqrstuvwxyz", "0123456789", np.random.default_rng(3)
+    symbols = {"hex": digits + "abcdef", "base32": small.upper() + "234567", "small base32": small + "234567", "base36": small + digits,
+               "capital base36": small.upper() + digits, "base62": small + small.upper() + digits, "base64": small + small.upper() + digits + "+/"}
+    # Made-up tokens, drawn at random for this test.
+    rows = [(name, n, "".join(rng.choice(list(own), n))) for name, own in symbols.items() for n in (20, 40, 64, 128) for _ in range(50)]
+    tokens = spark.createDataFrame(rows, "name string, n int, token string").repartition(8)
+    found = tokens.groupBy("name", "n").agg(F.avg(F.size(secretscan.discoveries(secretscan.random_tokens(F.col("token"))))).alias("share")).collect()
+    assert len(found) == 28 and all(r.share >= (0.6 if r.n == 20 else 0.85) for r in found), found
+
+
 def test_language_of_held_out_texts(spark):
     kinds = {"aa": "the and with ation", "bb": "der und schein keit", "cc": "él año según ción"}
     rng = np.random.default_rng(0)
