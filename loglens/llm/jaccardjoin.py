@@ -153,10 +153,11 @@ def _may_link(percent: int, a: Column, b: Column) -> Column:
 
 
 def link_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc, digest, n, component`` for every row of ``docs (doc, digest, text)``.
+    """``doc, digest, n, component, first`` for every row of ``docs (doc, digest, text)``.
 
     ``digest`` is a 64-bit hash of the text.  ``n`` is the size of the shingle set and
-    ``component`` the smallest ``doc`` that links lead to.
+    ``component`` the smallest ``doc`` that links lead to.  ``first`` tells whether the row has
+    the smallest ``doc`` and ``digest`` of its group; rows without words form no group.
     """
     spark = docs.sparkSession
     counted = docs.select("text").mapInArrow(_count_buckets(size), "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
@@ -213,8 +214,10 @@ def link_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     named = sets.join(parts, sets["key"] == parts["node"], "left").select("doc", "digest", "n", F.coalesce("component", "key").alias("part"))
     named = _saved(named, "named")
-    lowest = named.where("n > 0").groupBy("part").agg(F.min("doc").alias("component"))
-    return (named.join(lowest, "part", "left").select("doc", "digest", "n", F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc")).alias("component")))
+    lowest = named.where("n > 0").groupBy("part").agg(F.min(F.struct("doc", "digest")).alias("lowest"))
+    return (named.join(lowest, "part", "left")
+            .select("doc", "digest", "n", F.when(F.col("n") > 0, F.col("lowest.doc")).otherwise(F.col("doc")).alias("component"),
+                    ((F.col("n") > 0) & (F.struct("doc", "digest") == F.col("lowest"))).alias("first")))
 
 
 def keyed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -231,7 +234,12 @@ def document_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document, that of the smallest id, for each group of near copies."""
+    """``docs`` with one document for each group of near copies: that of the smallest id, and of rows with the same id and text the smallest.
+
+    Documents without words all stay.
+    """
     rows = keyed(docs)
-    later = link_groups(rows.select("doc", "digest", "text"), size, percent).where("doc != component").select("doc", "digest").distinct()
-    return rows.join(later, ["doc", "digest"], "left_anti").select("row.*")
+    found = link_groups(rows.select("doc", "digest", "text"), size, percent).where("n > 0").groupBy("doc", "digest").agg(F.max("first").alias("first"), F.count("*").alias("copies"))
+    copies = _saved(found.where("not first or copies > 1").select("doc", "digest", "first"), "copies")
+    repeated = rows.join(copies.where("first"), ["doc", "digest"]).groupBy("doc", "digest").agg(F.min("row").alias("row"))
+    return rows.join(copies, ["doc", "digest"], "left_anti").select("row.*").unionAll(repeated.select("row.*"))

@@ -76,6 +76,15 @@ def test_near_copy_groups_match_all_pairs(spark, size, percent):
     assert collected(jaccardjoin.link_groups(docs, size, percent).select("doc", "n", "component")) == want
 
 
+def test_one_near_copy_stays_also_without_ids(spark):
+    near = [prose(31, 60), prose(31, 60) + " end", prose(31, 60)]
+    rows = [(None, t, s) for t in near for s in ("b", "a")] + [(None, prose(32, 40), "c")] * 3 + [(5, prose(33, 40), "d")] * 2 + [(6, prose(33, 40), "d"), (None, "", "e"), (None, "", "e"), (None, None, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    kept = jaccardjoin.drop_near_copies(docs).collect()
+    assert Counter(r.source for r in kept) == {"a": 1, "c": 1, "d": 1, "e": 3}
+    assert [r.doc_id for r in kept if r.source == "d"] == [5]
+
+
 def test_benchmark_passages_are_found_exact_and_changed(spark):
     items = spark.createDataFrame([(1, prose(11, 40)), (2, prose(12, 25)), (3, "too short"), (4, None)], "item_id int, text string")
     words = prose(11, 40).split()
