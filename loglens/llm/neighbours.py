@@ -33,6 +33,8 @@ from loglens.sources.tables import read_table
 
 DEGREE = 20
 PLANES, SORTS, AROUND = 24, 4, 1024
+# More ranges than this would only add small tasks; each range is compared in runs anyway.
+MOST_RANGES = 4096
 DESCENTS = 2
 BEAM = 512
 QUERY_BLOCK = 20_000
@@ -116,7 +118,7 @@ def build_graph(nodes: DataFrame) -> DataFrame:
     first = nodes.select("vector").limit(1).collect()
     size = len(first[0]["vector"]) if first else 1
     rng = np.random.default_rng(0)
-    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(1, min(nodes.count() // AROUND, MOST_RANGES))
     pairs = None
     for _ in range(SORTS):
         planes = rng.normal(size=(PLANES, size)).astype(np.float32)
@@ -127,15 +129,17 @@ def build_graph(nodes: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(bits.astype(np.int64))], names=["point", "vector", "side"])
 
         placed = nodes.select("point", "vector").mapInArrow(sides, "point long, vector array<float>, side long")
-        near = (placed.repartitionByRange(partitions, "side", "point").sortWithinPartitions("side", "point").select("point", "vector")
+        near = (placed.repartitionByRange(ranges, "side", "point").sortWithinPartitions("side", "point").select("point", "vector")
                 .mapInArrow(_compare_around, "a long, b long, d float"))
         pairs = near if pairs is None else pairs.unionAll(near)
     graph = _saved(_closest(pairs, DEGREE), "neighbours")
     for _ in range(DESCENTS):
         back = _closest(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "d"), DEGREE)
-        around = graph.select("a", "b").unionAll(back.select("a", "b")).unionAll(graph.select("a", F.col("a").alias("b")).distinct()).distinct()
-        reach = graph.groupBy("a").agg(F.max("d").alias("reach"))
-        known = nodes.join(reach, nodes["point"] == reach["a"]).select(F.col("point").alias("b"), "reach", "vector")
+        around = graph.select("a", "b").unionAll(back.select("a", "b")).unionAll(nodes.select(F.col("point").alias("a"), F.col("point").alias("b"))).distinct()
+        # A list that is not full takes any neighbour.
+        reach = graph.groupBy("a").agg(F.when(F.count("*") >= DEGREE, F.max("d")).alias("reach"))
+        known = (nodes.join(reach, nodes["point"] == reach["a"], "left")
+                 .select(F.col("point").alias("b"), F.coalesce("reach", F.lit(float("inf")).cast("float")).alias("reach"), "vector"))
         joined = around.join(known, "b").groupBy("a").agg(F.collect_list(F.struct("b", "reach", "vector")).alias("members"))
         better = joined.select("members").mapInArrow(_compare_neighbourhoods, "a long, b long, d float")
         graph = _saved(_closest(graph.unionAll(better), DEGREE), "neighbours")

@@ -223,6 +223,18 @@ def test_nearest_vectors(spark, tmp_path):
     assert [i for _, i in got[800]] == list(range(700, 710))
 
 
+def test_few_vectors_all_find_each_other(spark, tmp_path):
+    vectors = np.random.default_rng(2).normal(size=(12, 5))
+    spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        found = neighbours.nearest_vectors(spark, str(tmp_path), every=1, count=20).groupBy("query_id").count().collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(12), 11)
+
+
 def test_main_text_of_pages():
     page = """<!doctype html><title>no</title><div class=cookie-notice>We use cookies</div><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
       <article class="post"><h1>A &amp; B</h1><p>First <b>bold</b>\n text<p>Second<form><label>Mail</label></form><aside>Side</aside>
