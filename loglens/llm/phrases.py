@@ -58,7 +58,7 @@ def _cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, own in texts.items():
             words = b"\n".join(own).lower().translate(TO_END).replace(b"\n", b" . ").split()
             index = {END: 0}
-            codes = coded(words, len(words), index)
+            codes = coded(words, index)
             counts = np.bincount(codes, minlength=len(index))
             counts[0] = 0
             yield pa.RecordBatch.from_pydict({"block": [block_number(number)], "lang": [lang], "words": pa.array([list(index)], pa.list_(pa.binary())),

@@ -8,7 +8,7 @@ to every task, and a very common word costs no more than a rare one.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from itertools import count
 
 import numpy as np
 from pyspark import TaskContext
@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def coded(pieces: Iterable, count: int, index: dict) -> np.ndarray:
-    """The place of each of ``count`` pieces in ``index``, which takes in new ones."""
-    return np.fromiter((index.setdefault(p, len(index)) for p in pieces), np.int32, count)
+def coded(pieces: list, index: dict) -> np.ndarray:
+    """The place of each piece in ``index``, which takes in new ones."""
+    index.update(zip(set(pieces).difference(index), count(len(index))))
+    return np.fromiter(map(index.__getitem__, pieces), np.int32, len(pieces))
 
 
 def block_number(position: int) -> int:

@@ -20,6 +20,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -121,7 +122,7 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for number, batch in enumerate(small_batches(batches, 1)):
         own = [PIECE.findall(" " + t) if t else [] for t in batch.column(1).to_pylist()]
         sizes, index = [len(p) for p in own], {}
-        codes = coded((p for pieces in own for p in pieces), sum(sizes), index)
+        codes = coded(list(chain.from_iterable(own)), index)
         counts = np.bincount(codes, minlength=len(index)).tolist()
         yield pa.RecordBatch.from_pydict({
             "block": [block_number(number)], "docs": pa.array([batch.column(0).to_pylist()], pa.list_(pa.int64())), "sizes": pa.array([sizes], pa.list_(pa.int32())),

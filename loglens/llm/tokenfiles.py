@@ -21,9 +21,10 @@ empty table gives no ids.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,10 @@ BLOCK = 256
 FITTING = 0.98
 FILE_IDS = 1 << 23
 HEADER = 64
-WORDS_HELD = 1 << 20
+BLOCKS_AT_ONCE = 1 << 12
+# Words whose ids a worker remembers, and those that the tokenizer gets at once.
+WORDS_HELD = 1 << 19
+WORDS_AT_ONCE = 1 << 12
 # The arrays of a file and their types, in order: documents first, then blocks, exceptions and packed bits.
 SECTIONS = {"doc": "<i8", "has_id": "u1", "doc_end": "<u8", "lowest": "<u4", "width": "u1", "start": "<u8", "exceptions_end": "<u8",
             "exception_place": "u1", "exception_bits": "<u4", "packed": "<u8"}
@@ -72,12 +76,7 @@ def _unpack(words: np.ndarray, width: int) -> np.ndarray:
     return (out & np.uint64((1 << width) - 1)).reshape(len(words), -1)
 
 
-def pack_ids(ids: np.ndarray) -> dict[str, np.ndarray]:
-    """The block arrays of a file for ``ids``."""
-    blocks = np.zeros(-(-len(ids) // BLOCK) * BLOCK, np.uint32)
-    blocks[:len(ids)] = ids
-    blocks[len(ids):] = ids[-1] if len(ids) else 0
-    blocks = blocks.reshape(-1, BLOCK)
+def _pack_blocks(blocks: np.ndarray) -> dict[str, np.ndarray]:
     lowest = blocks.min(axis=1)
     distances = blocks - lowest[:, None]
     place = int(np.ceil(FITTING * BLOCK)) - 1
@@ -89,8 +88,16 @@ def pack_ids(ids: np.ndarray) -> dict[str, np.ndarray]:
         packed[start[own][:, None] + np.arange(4 * bits)] = _pack(distances[own], bits)
     upper = distances.astype(np.uint64) >> width[:, None].astype(np.uint64)
     row, column = np.nonzero(upper)
-    return {"lowest": lowest, "width": width, "start": start, "exceptions_end": np.cumsum(np.bincount(row, minlength=len(blocks))),
-            "exception_place": column, "exception_bits": upper[row, column], "packed": packed}
+    return {"lowest": lowest, "width": width, "exceptions": np.bincount(row, minlength=len(blocks)),
+            "exception_place": column.astype(np.uint8), "exception_bits": upper[row, column], "packed": packed}
+
+
+def pack_ids(ids: np.ndarray) -> dict[str, np.ndarray]:
+    """The block arrays of a file for ``ids``."""
+    blocks = np.concatenate([ids, ids[-1:].repeat(-len(ids) % BLOCK)]).astype(np.uint32).reshape(-1, BLOCK)
+    parts = [_pack_blocks(blocks[i:i + BLOCKS_AT_ONCE]) for i in range(0, max(len(blocks), 1), BLOCKS_AT_ONCE)]
+    arrays = {name: np.concatenate([p[name] for p in parts]) for name in parts[0]}
+    return arrays | {"start": np.concatenate([[0], np.cumsum(4 * arrays["width"].astype(np.int64))]), "exceptions_end": np.cumsum(arrays["exceptions"])}
 
 
 class IdFile:
@@ -136,17 +143,23 @@ class WordEncoder:
     def _forget(self) -> None:
         self.index, self.ids, self.ends = {}, np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _learn(self, words: list[str]) -> None:
+        ids, lengths = [self.ids], []
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            new = [e.ids for e in self.tokenizer.encode_batch_fast(words[i:i + WORDS_AT_ONCE], add_special_tokens=False)]
+            lengths += map(len, new)
+            ids.append(np.fromiter(chain.from_iterable(new), np.uint32))
+        self.ids = np.concatenate(ids)
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.array(lengths, np.int64))])
+
     def __call__(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text closed by ``end_id``, and where each text ends."""
         if len(self.index) > WORDS_HELD:
             self._forget()
-        words = [re.findall("[^ \n]+", t) for t in texts]
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        known = len(self.index)
-        codes = coded((w for own in words for w in own), int(sizes.sum()), self.index)
-        new = [e.ids for e in self.tokenizer.encode_batch(list(self.index)[known:], add_special_tokens=False)]
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, new), np.int64, len(new)))])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for own in new for i in own), np.uint32)])
+        words = [t.replace("\n", " ").split(" ") for t in texts]
+        sizes, known = np.fromiter(map(len, words), np.int64, len(words)), len(self.index)
+        codes = coded(list(chain.from_iterable(words)), self.index)
+        self._learn(list(islice(self.index, known, None)))
 
         lengths = (self.ends[1:] - self.ends[:-1])[codes]
         total = np.concatenate([[0], np.cumsum(lengths)])
@@ -159,6 +172,12 @@ class WordEncoder:
         return out, text_ends
 
 
+@lru_cache(1)
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder that all tasks of a Python worker share."""
+    return WordEncoder(tokenizer_file)
+
+
 def _file_bytes(number: int, docs: list[int | None], sizes: list[np.ndarray], ids: list[np.ndarray]) -> bytes:
     ids, ends = np.concatenate(ids), np.cumsum(np.concatenate(sizes))
     parts = {"doc": [d or 0 for d in docs], "has_id": [d is not None for d in docs], "doc_end": ends} | pack_ids(ids)
@@ -168,7 +187,7 @@ def _file_bytes(number: int, docs: list[int | None], sizes: list[np.ndarray], id
 
 def _encode(tokenizer_file: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(tokenizer_file)
+        encode = _encoder(tokenizer_file)
         number, docs, sizes, ids = 0, [], [], []
         for batch in small_batches(batches, 1):
             more, ends = encode(batch.column(1).to_pylist(), end_id)
