@@ -5,7 +5,7 @@ five frequent words in a counting quotient filter: the packed numbers are permut
 one to one, the first bits of the result (the quotient) name a slot, and the slot
 keeps the other bits in full beside a counter.  As nothing of the key is lost, the
 counts are exact and the words can be read back.  Permuted keys spread evenly, so
-the filters are cut into ranges of slots, and each range is merged from the sorted
+the filters of each length are cut into ranges of slots, and each range is merged from the sorted
 filters of all tasks.  A sequence with a rare word cannot be frequent itself and is
 left out from the start.
 
@@ -67,12 +67,14 @@ def _cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Layout:
-    """Where the numbers of up to ``LONGEST`` words lie in a key of two halves, and the permutation of such keys."""
-
-    def __init__(self, largest: int):
-        self.bits = largest.bit_length()
-        self.high, self.low = LONGEST * self.bits // 2, -(-LONGEST * self.bits // 2)
-        if self.low > 64:
+    """Where the numbers of ``words`` words lie in a key of two parts, and the permutation of such keys."""
+
+    def __init__(self, largest: int, words: int):
+        self.words, self.bits = words, largest.bit_length()
+        # About half, in whole bytes, as the low part is always stored in full.
+        self.low = min(-(-self.bits * words // 16) * 8, self.bits * words - 1)
+        self.high = self.bits * words - self.low
+        if self.bits * LONGEST > 125:
             raise ValueError("more frequent words than keys can tell apart; ask for a larger min_count")
 
     def put(self, ids: np.ndarray, slot: int) -> tuple[np.ndarray, np.ndarray]:
@@ -160,15 +162,20 @@ def read_filter(layout: Layout, number: int, data: bytes) -> tuple[np.ndarray, n
     return high | slot << np.uint64(rest), low, counts
 
 
-def _count_sequences(layout: Layout, range_bits: int):
-    """One filter after another, in ranges, over the word sequences of a task's blocks."""
+def _count_sequences(layouts: list[Layout], range_bits: int):
+    """One filter after another for each length, in ranges, over the word sequences of a task's blocks."""
+
+    def summed(waiting: list[list[tuple]]) -> list[list[tuple]]:
+        return [[_summed(*map(np.concatenate, zip(*own)))] for own in waiting]
 
-    def passed_on(held: tuple) -> pa.RecordBatch:
-        parts = list(write_filter(layout, *held, range_bits))
-        return pa.RecordBatch.from_pydict({"range": pa.array([n for n, _ in parts], pa.int32()), "filter": pa.array([d for _, d in parts], pa.binary())})
+    def passed_on(waiting: list[list[tuple]]) -> Iterator[pa.RecordBatch]:
+        for layout, [held] in zip(layouts, summed(waiting)):
+            parts = list(write_filter(layout, *held, min(range_bits, layout.high)))
+            yield pa.RecordBatch.from_pydict({"words": pa.array([layout.words] * len(parts), pa.int32()), "range": pa.array([n for n, _ in parts], pa.int32()),
+                                              "filter": pa.array([d for _, d in parts], pa.binary())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size, kept = [], 0, 0
+        waiting, size, kept = [[] for _ in layouts], 0, 0
         for batch in batches:
             for codes, found, n_words in zip(*(batch.column(i).to_pylist() if i != 1 else batch.column(i) for i in range(3))):
                 ids = np.zeros(n_words, np.uint64)
@@ -176,35 +183,35 @@ def _count_sequences(layout: Layout, range_bits: int):
                     values = found.values
                     ids[values.field(0).to_numpy()] = values.field(1).to_numpy()
                 ids = ids[np.frombuffer(codes, np.int32)]
-                high, low = layout.put(ids, 0)
                 whole = ids > 0
-                for slot in range(1, LONGEST):
-                    whole = whole[:-1] & (ids[slot:] > 0)
-                    more = layout.put(ids[slot:], slot)
-                    high, low = high[:-1] | more[0], low[:-1] | more[1]
-                    keys = layout.permute(high[whole], low[whole])
-                    waiting.append(_summed(*keys, np.ones(len(keys[0]), np.int64)))
-                    size += len(waiting[-1][0])
+                for layout, own in zip(layouts, waiting):
+                    n = layout.words
+                    whole = whole[:-1] & (ids[n - 1:] > 0)
+                    first = np.flatnonzero(whole)
+                    parts = [layout.put(ids[first + slot], slot) for slot in range(n)]
+                    own.append(_summed(*layout.permute(*(np.bitwise_or.reduce(half) for half in zip(*parts))), np.ones(len(first), np.int64)))
+                    size += len(own[-1][0])
                 if size >= kept + HELD:
-                    waiting = [_summed(*map(np.concatenate, zip(*waiting)))]
-                    size = kept = len(waiting[0][0])
+                    waiting = summed(waiting)
+                    size = kept = sum(len(own[0][0]) for own in waiting)
                     if kept >= HELD:
-                        yield passed_on(waiting[0])
-                        waiting, size, kept = [], 0, 0
+                        yield from passed_on(waiting)
+                        waiting, size, kept = [[] for _ in layouts], 0, 0
         if size:
-            yield passed_on(_summed(*map(np.concatenate, zip(*waiting))))
+            yield from passed_on(waiting)
 
     return run
 
 
-def _merge_ranges(layout: Layout, min_count: int):
+def _merge_ranges(largest: int, min_count: int):
     def run(table: pa.Table) -> pa.Table:
-        filters = [read_filter(layout, n, d) for n, d in zip(table.column(0).to_pylist(), table.column(1).to_pylist())]
+        layout = Layout(largest, table.column(0)[0].as_py())
+        filters = [read_filter(layout, n, d) for n, d in zip(table.column(1).to_pylist(), table.column(2).to_pylist())]
         high, low, counts = _summed(*map(np.concatenate, zip(*filters)))
         often = counts >= min_count
         high, low = layout.restore(high[often], low[often])
-        ids = np.stack([layout.take(high, low, slot) for slot in range(LONGEST)], axis=1).astype(np.int32)
-        return pa.table({"ids": pa.array([row[row > 0].tolist() for row in ids], pa.list_(pa.int32())), "a": counts[often]})
+        ids = np.stack([layout.take(high, low, slot) for slot in range(layout.words)], axis=1).astype(np.int32)
+        return pa.table({"ids": pa.array(ids.tolist(), pa.list_(pa.int32())), "a": counts[often]})
 
     return run
 
@@ -231,11 +238,10 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
         "lang", "word", "f", f"CAST((row_number() OVER (PARTITION BY table ORDER BY lang, word) - 1) * {WORD_TABLES} + table + 1 AS INT) AS id")
     words = kept(numbered, "words")
     largest, n = words.agg(F.max("id")).first()[0] or 1, totals.agg(F.sum("n")).first()[0] or 0
-    layout = Layout(largest)
-    range_bits = min(layout.high, max(0, ((LONGEST - 1) * n // HELD).bit_length() - 1))
+    layouts = [Layout(largest, n_words) for n_words in range(2, LONGEST + 1)]
     filters = (with_word_values(blocks, words.select("lang", "word", "id"), ["lang", "word"]).select("codes", "found", F.size("words").alias("n_words"))
-               .mapInArrow(_count_sequences(layout, range_bits), "range int, filter binary"))
-    phrases = filters.groupBy("range").applyInArrow(_merge_ranges(layout, min_count), "ids array<int>, a long")
+               .mapInArrow(_count_sequences(layouts, (n // HELD).bit_length()), "words int, range int, filter binary"))
+    phrases = filters.groupBy("words", "range").applyInArrow(_merge_ranges(largest, min_count), "ids array<int>, a long")
     return words, kept(phrases, "phrases"), totals
 
 

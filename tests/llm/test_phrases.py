@@ -1,5 +1,6 @@
 """Mined phrases against plain counting of every word sequence."""
 
+import itertools
 import re
 from collections import Counter, defaultdict
 
@@ -47,9 +48,9 @@ def test_without_texts_there_are_no_phrases(spark):
 
 def test_filters_keep_keys_and_counts():
     rng = np.random.default_rng(0)
-    for largest in (1, 3, 14_000, (1 << 25) - 1):
-        layout = phrases.Layout(largest)
-        ids = rng.integers(0, largest, (phrases.LONGEST, 3000), dtype=np.uint64, endpoint=True)
+    for largest, n_words in itertools.product((1, 3, 14_000, (1 << 25) - 1), (2, 3, 4, 5)):
+        layout = phrases.Layout(largest, n_words)
+        ids = rng.integers(0, largest, (n_words, 3000), dtype=np.uint64, endpoint=True)
         halves = [layout.put(own, slot) for slot, own in enumerate(ids)]
         keys = [np.bitwise_or.reduce([h[i] for h in halves]) for i in (0, 1)]
         high, low, counts = phrases._summed(*layout.permute(*keys), rng.integers(1, 600, 3000))
@@ -58,7 +59,7 @@ def test_filters_keep_keys_and_counts():
             for got, want in zip(map(np.concatenate, zip(*parts)), (high, low, counts)):
                 assert (got == want).all()
         high, low = layout.restore(high, low)
-        got = np.stack([layout.take(high, low, slot) for slot in range(phrases.LONGEST)], axis=1)
+        got = np.stack([layout.take(high, low, slot) for slot in range(n_words)], axis=1)
         assert {tuple(r) for r in got.tolist()} == {tuple(r) for r in ids.T.tolist()}
 
 
