@@ -6,8 +6,9 @@ one to one, the first bits of the result (the quotient) name a slot, and the slo
 keeps the other bits in full beside a counter.  As nothing of the key is lost, the
 counts are exact and the words can be read back.  Permuted keys spread evenly, so
 the filters of each length are cut into ranges of slots, and each range is merged from the sorted
-filters of all tasks.  A sequence with a rare word cannot be frequent itself and is
-left out from the start.
+filters of all tasks.  A sequence with a rare word or a rare pair in it cannot be
+frequent, so pairs are counted first, and each block of texts gets back one bit for
+each of its pairs that tells whether longer sequences may hold it.
 
 A phrase's score is how much oftener it occurs than its two parts would meet by
 chance, for the cut that explains it best.  Phrases that only occur inside a longer
@@ -105,14 +106,18 @@ class Layout:
         return high, low
 
 
-def _summed(high: np.ndarray, low: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct keys with the sums of their counts."""
+def _runs(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts keys, and where in it each distinct key begins."""
     order = np.lexsort((low, high))
-    high, low, counts = high[order], low[order], counts[order]
     new = np.ones(len(high), bool)
-    new[1:] = (high[1:] != high[:-1]) | (low[1:] != low[:-1])
-    first = np.flatnonzero(new)
-    return high[first], low[first], np.add.reduceat(counts, first) if len(first) else counts
+    new[1:] = (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0)
+    return order, np.flatnonzero(new)
+
+
+def _summed(high: np.ndarray, low: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct keys with the sums of their counts."""
+    order, first = _runs(high, low)
+    return high[order][first], low[order][first], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
 def _least_bytes(values: np.ndarray, bits: int) -> bytes:
@@ -162,8 +167,63 @@ def read_filter(layout: Layout, number: int, data: bytes) -> tuple[np.ndarray, n
     return high | slot << np.uint64(rest), low, counts
 
 
-def _count_sequences(layouts: list[Layout], range_bits: int):
-    """One filter after another for each length, in ranges, over the word sequences of a task's blocks."""
+def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of blocks in order as numbers; 0 stands for a rare word and for the end of a piece."""
+    for batch in batches:
+        for block, codes, found, n_words in zip(*(batch.column(i) for i in range(4))):
+            ids = np.zeros(n_words.as_py(), np.int32)
+            if found.is_valid:
+                ids[found.values.field(0).to_numpy()] = found.values.field(1).to_numpy()
+            yield pa.RecordBatch.from_pydict({"block": [block.as_py()], "ids": [ids[np.frombuffer(codes.as_py(), np.int32)].tobytes()]})
+
+
+def _keys_at(layout: Layout, ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Permuted keys of the word sequences that begin at ``first``."""
+    parts = [layout.put(ids[first + slot], slot) for slot in range(layout.words)]
+    return layout.permute(*(np.bitwise_or.reduce(half) for half in zip(*parts)))
+
+
+def _pairs_of(layout: Layout, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    first = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
+    return first, *_keys_at(layout, ids, first)
+
+
+def _count_pairs(layout: Layout, range_bits: int):
+    """A filter of the word pairs of each block, in ranges."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                first, high, low = _pairs_of(layout, np.frombuffer(ids, np.int32).astype(np.uint64))
+                parts = list(write_filter(layout, *_summed(high, low, np.ones(len(first), np.int64)), range_bits))
+                yield pa.RecordBatch.from_pydict({"block": pa.array([block] * len(parts), pa.int64()), "range": pa.array([n for n, _ in parts], pa.int32()),
+                                                  "filter": pa.array([d for _, d in parts], pa.binary())})
+
+    return run
+
+
+def _merge_pairs(layout: Layout, min_count: int):
+    """Frequent pairs, and for each block one bit for each of its pairs in the range: whether it is frequent."""
+
+    def run(table: pa.Table) -> pa.Table:
+        blocks, ranges, data = (c.to_pylist() for c in table.columns)
+        filters = [read_filter(layout, n, d) for n, d in zip(ranges, data)]
+        high, low, counts = map(np.concatenate, zip(*filters))
+        order, first = _runs(high, low)
+        totals = np.add.reduceat(counts[order], first)
+        often = np.zeros(len(high), bool)
+        often[order] = np.repeat(totals >= min_count, np.diff(np.append(first, len(high))))
+        bits = [np.packbits(own).tobytes() for own in np.split(often, np.cumsum([len(f[0]) for f in filters])[:-1])]
+        found, nothing = _phrase_rows(layout, high[order][first], low[order][first], totals, min_count), len(filters)
+        return pa.table({"ids": pa.concat_arrays([found[0], pa.nulls(nothing, found[0].type)]), "a": pa.concat_arrays([found[1], pa.nulls(nothing, pa.int64())]),
+                         "block": pa.array([None] * len(found[0]) + blocks, pa.int64()), "range": pa.array([None] * len(found[0]) + ranges, pa.int32()),
+                         "n": pa.array([None] * len(found[0]) + [len(f[0]) for f in filters], pa.int32()), "bits": pa.array([None] * len(found[0]) + bits, pa.binary())})
+
+    return run
+
+
+def _count_sequences(pairs: Layout, layouts: list[Layout], range_bits: int):
+    """One filter after another for each length, in ranges, over the sequences of frequent pairs in a task's blocks."""
 
     def summed(waiting: list[list[tuple]]) -> list[list[tuple]]:
         return [[_summed(*map(np.concatenate, zip(*own)))] for own in waiting]
@@ -177,19 +237,18 @@ def _count_sequences(layouts: list[Layout], range_bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size, kept = [[] for _ in layouts], 0, 0
         for batch in batches:
-            for codes, found, n_words in zip(*(batch.column(i).to_pylist() if i != 1 else batch.column(i) for i in range(3))):
-                ids = np.zeros(n_words, np.uint64)
-                if found.is_valid:
-                    values = found.values
-                    ids[values.field(0).to_numpy()] = values.field(1).to_numpy()
-                ids = ids[np.frombuffer(codes, np.int32)]
-                whole = ids > 0
+            for ids, marks in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                ids = np.frombuffer(ids, np.int32).astype(np.uint64)
+                first, high, low = _pairs_of(pairs, ids)
+                order, runs = _runs(high, low)
+                bits = np.concatenate([np.unpackbits(np.frombuffer(m["bits"], np.uint8), count=m["n"]) for m in sorted(marks, key=lambda m: m["range"])])
+                joined = np.zeros(len(ids), bool)
+                joined[first[order]] = np.repeat(bits > 0, np.diff(np.append(runs, len(high))))
+                whole = joined
                 for layout, own in zip(layouts, waiting):
-                    n = layout.words
-                    whole = whole[:-1] & (ids[n - 1:] > 0)
-                    first = np.flatnonzero(whole)
-                    parts = [layout.put(ids[first + slot], slot) for slot in range(n)]
-                    own.append(_summed(*layout.permute(*(np.bitwise_or.reduce(half) for half in zip(*parts))), np.ones(len(first), np.int64)))
+                    whole = whole[:-1] & joined[layout.words - 2:]
+                    starts = np.flatnonzero(whole)
+                    own.append(_summed(*_keys_at(layout, ids, starts), np.ones(len(starts), np.int64)))
                     size += len(own[-1][0])
                 if size >= kept + HELD:
                     waiting = summed(waiting)
@@ -203,15 +262,19 @@ def _count_sequences(layouts: list[Layout], range_bits: int):
     return run
 
 
+def _phrase_rows(layout: Layout, high: np.ndarray, low: np.ndarray, counts: np.ndarray, min_count: int) -> tuple[pa.Array, pa.Array]:
+    """The word numbers and counts of the frequent ones among permuted keys."""
+    often = counts >= min_count
+    high, low = layout.restore(high[often], low[often])
+    ids = np.stack([layout.take(high, low, slot) for slot in range(layout.words)], axis=1).astype(np.int32)
+    return pa.array(ids.tolist(), pa.list_(pa.int32())), pa.array(counts[often])
+
+
 def _merge_ranges(largest: int, min_count: int):
     def run(table: pa.Table) -> pa.Table:
         layout = Layout(largest, table.column(0)[0].as_py())
         filters = [read_filter(layout, n, d) for n, d in zip(table.column(1).to_pylist(), table.column(2).to_pylist())]
-        high, low, counts = _summed(*map(np.concatenate, zip(*filters)))
-        often = counts >= min_count
-        high, low = layout.restore(high[often], low[often])
-        ids = np.stack([layout.take(high, low, slot) for slot in range(layout.words)], axis=1).astype(np.int32)
-        return pa.table({"ids": pa.array(ids.tolist(), pa.list_(pa.int32())), "a": counts[often]})
+        return pa.table(_phrase_rows(layout, *_summed(*map(np.concatenate, zip(*filters))), min_count), ["ids", "a"])
 
     return run
 
@@ -238,10 +301,17 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
         "lang", "word", "f", f"CAST((row_number() OVER (PARTITION BY table ORDER BY lang, word) - 1) * {WORD_TABLES} + table + 1 AS INT) AS id")
     words = kept(numbered, "words")
     largest, n = words.agg(F.max("id")).first()[0] or 1, totals.agg(F.sum("n")).first()[0] or 0
-    layouts = [Layout(largest, n_words) for n_words in range(2, LONGEST + 1)]
-    filters = (with_word_values(blocks, words.select("lang", "word", "id"), ["lang", "word"]).select("codes", "found", F.size("words").alias("n_words"))
-               .mapInArrow(_count_sequences(layouts, (n // HELD).bit_length()), "words int, range int, filter binary"))
-    phrases = filters.groupBy("words", "range").applyInArrow(_merge_ranges(largest, min_count), "ids array<int>, a long")
+    pairs, layouts = Layout(largest, 2), [Layout(largest, n_words) for n_words in range(3, LONGEST + 1)]
+    range_bits = (n // HELD).bit_length()
+
+    numbered = kept(with_word_values(blocks, words.select("lang", "word", "id"), ["lang", "word"]).select("block", "codes", "found", F.size("words").alias("n_words"))
+                    .mapInArrow(_number_words, "block long, ids binary"), "numbered")
+    merged = kept(numbered.mapInArrow(_count_pairs(pairs, min(range_bits, pairs.high)), "block long, range int, filter binary")
+                  .groupBy("range").applyInArrow(_merge_pairs(pairs, min_count), "ids array<int>, a long, block long, range int, n int, bits binary"), "pairs")
+    marks = merged.where("block IS NOT NULL").groupBy("block").agg(F.collect_list(F.struct("range", "n", "bits")).alias("marks"))
+    longer = (numbered.join(marks, "block").select("ids", "marks").mapInArrow(_count_sequences(pairs, layouts, range_bits), "words int, range int, filter binary")
+              .groupBy("words", "range").applyInArrow(_merge_ranges(largest, min_count), "ids array<int>, a long"))
+    phrases = merged.where("ids IS NOT NULL").select("ids", "a").unionAll(longer)
     return words, kept(phrases, "phrases"), totals
 
 

@@ -6,7 +6,7 @@ that doubles its step through the longer one and then halves it.  The places fou
 tell which tokens overlap.
 
 Both tokenizers always end a token before a blank or a line feed that follows another
-sign, so texts are cut there into pieces.  Each distinct piece of the whole corpus is
+sign, so texts are cut there into pieces.  Each distinct piece of a block of texts is
 encoded and aligned once, and texts are put together from their pieces.
 
 Defined cases: null and empty texts, and texts that a tokenizer does not give back byte
@@ -19,12 +19,14 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -117,83 +119,85 @@ class TokenizerPair:
         return ids_a, [(i or [start]) if own else i[1:] for i, own in zip(ids_b, blank)]
 
 
-def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of documents: distinct pieces with counts, all pieces in order as places in that list, and pieces per document."""
-    for number, batch in enumerate(small_batches(batches, 1)):
-        own = [PIECE.findall(" " + t) if t else [] for t in batch.column(1).to_pylist()]
-        sizes, index = [len(p) for p in own], {}
-        codes = coded(list(chain.from_iterable(own)), index)
-        counts = np.bincount(codes, minlength=len(index)).tolist()
-        yield pa.RecordBatch.from_pydict({
-            "block": [block_number(number)], "docs": pa.array([batch.column(0).to_pylist()], pa.list_(pa.int64())), "sizes": pa.array([sizes], pa.list_(pa.int32())),
-            "words": pa.array([list(index)], pa.list_(pa.string())), "counts": pa.array([counts], pa.list_(pa.int64())), "codes": pa.array([codes.tobytes()], pa.binary())})
+    def align(self, pieces: list[str]) -> tuple[np.ndarray, dict[str, np.ndarray], list[str], np.ndarray]:
+        """For each piece: whether it is given back byte for byte, its numbers, its groups as text; and all overlaps in a row."""
+        ids_a, ids_b = self.encode(pieces) if pieces else ([], [])
+        whole = [b"".join(self.bytes_a[i] for i in a) == b"".join(self.bytes_b[i] for i in b) == p.encode() for p, a, b in zip(pieces, ids_a, ids_b)]
+        ids_a, ids_b = ([i if ok else [] for i, ok in zip(ids, whole)] for ids in (ids_a, ids_b))
+        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (ids_a, ids_b))
+        a, b = (list(chain.from_iterable(ids)) for ids in (ids_a, ids_b))
+        # The pieces stand behind each other, so all are aligned in one go.
+        closes, first, last = align(*(np.cumsum([len(table[i]) for i in ids], dtype=np.int64) for ids, table in ((a, self.bytes_a), (b, self.bytes_b))))
+        overlaps = last - first + 1
+        place = np.repeat(first - np.cumsum(overlaps) + overlaps, overlaps) + np.arange(overlaps.sum())
+        links = np.repeat(np.array(a, np.int64), overlaps) << 32 | np.array(b, np.int64)[place]
 
+        group_a, group_b = [0, *(np.flatnonzero(closes) + 1).tolist()], [0, *(last[closes] + 1).tolist()]
+        text_a, text_b = list(map(str, a)), list(map(str, b))
+        groups = [f"{','.join(text_a[i:j])}|{','.join(text_b[k:m])}" for i, j, k, m in zip(group_a, group_a[1:], group_b, group_b[1:])]
+        token_ends = np.concatenate([[0], np.cumsum(n_a)])
+        ends = np.searchsorted(group_a[1:], token_ends, "right")
+        numbers = {"n_a": n_a, "n_b": n_b, "n_groups": np.diff(ends), "n_links": np.diff(np.concatenate([[0], np.cumsum(overlaps)])[token_ends])}
+        return np.array(whole, bool), numbers, [";".join(groups[i:j]) for i, j in zip(ends.tolist(), ends[1:].tolist())], links
 
-def _align_pieces(file_a: str, file_b: str):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = TokenizerPair(file_a, file_b)
-        for batch in batches:
-            pieces = batch.column(0).to_pylist()
-            ids_a, ids_b = pair.encode(pieces) if pieces else ([], [])
-            whole = [b"".join(pair.bytes_a[i] for i in a) == b"".join(pair.bytes_b[i] for i in b) == p.encode() for p, a, b in zip(pieces, ids_a, ids_b)]
-            ids_a, ids_b = ([i if ok else [] for i, ok in zip(ids, whole)] for ids in (ids_a, ids_b))
-            n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (ids_a, ids_b))
-            a, b = ([i for own in ids for i in own] for ids in (ids_a, ids_b))
-            # The pieces stand behind each other, so all are aligned in one go.
-            closes, first, last = align(*(np.cumsum([len(table[i]) for i in ids], dtype=np.int64) for ids, table in ((a, pair.bytes_a), (b, pair.bytes_b))))
-            links = last - first + 1
-            place = np.repeat(first - np.cumsum(links) + links, links) + np.arange(links.sum())
-            linked = np.repeat(np.array(a, np.int64), links) << 32 | np.array(b, np.int64)[place]
-
-            group_a, group_b = np.flatnonzero(closes) + 1, last[closes] + 1
-            text_a, text_b = list(map(str, a)), list(map(str, b))
-            groups = [f"{','.join(text_a[i:j])}|{','.join(text_b[k:m])}" for i, j, k, m in zip([0, *group_a.tolist()], group_a.tolist(), [0, *group_b.tolist()], group_b.tolist())]
-            ends = np.concatenate([[0], np.cumsum(n_a)])
-            group_ends = np.searchsorted(group_a, ends, "right")
-            link_ends = np.concatenate([[0], np.cumsum(links)])[ends]
-            yield pa.RecordBatch.from_pydict({
-                "word": batch.column(0), "whole": whole, "n_a": n_a, "n_b": n_b, "n_groups": np.diff(group_ends),
-                "groups": [";".join(groups[i:j]) for i, j in zip(group_ends.tolist(), group_ends[1:].tolist())],
-                "links": pa.ListArray.from_arrays(pa.array(link_ends, pa.int32()), pa.array(linked)), "n": batch.column(1)})
 
-    return run
+@lru_cache(1)
+def _pair(file_a: str, file_b: str) -> TokenizerPair:
+    """The tokenizers that all tasks of a Python worker share."""
+    return TokenizerPair(file_a, file_b)
 
 
-def _values(found: pa.Scalar, field: int, n: int, fill: int = 0) -> np.ndarray:
-    out = np.full(n, fill, np.int64)
-    if found.is_valid:
-        out[found.values.field(0).to_numpy()] = found.values.field(field).cast(pa.int64()).to_numpy()
-    return out
+def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of runs of ``sizes`` values."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], np.cumsum(sizes)])])
 
 
-def _left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each piece of a block stands in documents that are left out for one of their pieces."""
-    for batch in batches:
-        for codes, sizes, words, found in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), batch.column(3)):
-            codes, doc = np.frombuffer(codes, np.int32), np.repeat(np.arange(len(sizes)), sizes.values)
-            bad = _values(found, 1, len(words))[codes] > 0
-            gone = np.bincount(codes[np.isin(doc, doc[bad])], minlength=len(words))
-            own = np.flatnonzero(gone)
-            yield pa.RecordBatch.from_pydict({"word": words.values.take(pa.array(own)), "gone": gone[own]})
+def _align_blocks(file_a: str, file_b: str):
+    """Blocks of documents with all that one text can tell, their different overlaps, and where each of these belongs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pair = _pair(file_a, file_b)
+        for number, batch in enumerate(small_batches(batches, 1)):
+            own, index = [PIECE.findall(" " + t) if t else [] for t in batch.column(1).to_pylist()], {}
+            sizes = np.fromiter(map(len, own), np.int64, len(own))
+            codes = coded(list(chain.from_iterable(own)), index)
+            # Common pieces get small numbers, which take little room.
+            order = np.argsort(-np.bincount(codes, minlength=len(index)), kind="stable")
+            codes, pieces = np.argsort(order).astype(np.int32)[codes], list(index)
+            whole, numbers, groups, links = pair.align([pieces[i] for i in order.tolist()])
+
+            kept = _sums(~whole[codes], sizes) == 0
+            uses = np.bincount(codes[np.repeat(kept, sizes)], minlength=len(index))
+            links, place = np.unique(links, return_inverse=True)
+            counts = np.bincount(place, np.repeat(uses, numbers["n_links"]), len(links)).astype(np.int64)
+            texts = [[groups[c] for c in run.tolist()] for run in np.split(codes, np.cumsum(sizes)[:-1])]
+            docs = {"doc_id": batch.column(0)} | {name: _sums(values[codes], sizes) * kept for name, values in numbers.items()}
+            docs["groups_sha256"] = pa.array([hashlib.sha256(";".join(t).encode()).hexdigest() if ok and t else "" for t, ok in zip(texts, kept)])
+            rows = pa.StructArray.from_arrays([pa.array(v) for v in docs.values()], list(docs))
+            yield pa.RecordBatch.from_pydict({
+                "block": [block_number(number)], "docs": pa.ListArray.from_arrays([0, len(rows)], rows), "sizes": pa.array([(sizes * kept).tolist()], pa.list_(pa.int32())),
+                "words": pa.ListArray.from_arrays([0, len(links)], pa.array(links)), "counts": pa.ListArray.from_arrays([0, len(links)], pa.array(counts)),
+                **{name: pa.array([zlib.compress(values.astype(np.int32).tobytes(), 1)]) for name, values in (
+                    ("codes", codes[np.repeat(kept, sizes)]), ("n_links", numbers["n_links"]), ("places", place))}})
+
+    return run
 
 
-def _put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each document of the blocks, from the values of its pieces."""
-    numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+def _add_strength(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document of the blocks, with what the whole corpus tells about its overlaps."""
     for batch in batches:
-        for docs, sizes, codes, n_words, found in zip(*(batch.column(i) for i in range(5))):
-            n_words, codes = n_words.as_py(), np.frombuffer(codes.as_py(), np.int32)
-            ends = np.concatenate([[0], np.cumsum(sizes.values.to_numpy())]).astype(np.int64)
-            total = lambda values: np.diff(np.concatenate([[0], np.cumsum(values[codes])])[ends])
-            kept = total(1 - _values(found, 1, n_words)) == 0
-            groups = [""] * n_words
-            if found.is_valid:
-                for place, text in zip(found.values.field(0).to_pylist(), found.values.field(2).to_pylist()):
-                    groups[place] = text
-            spelt = [";".join([groups[c] for c in codes[i:j].tolist()]) if own and j > i else None for i, j, own in zip(ends.tolist(), ends[1:].tolist(), kept)]
-            yield pa.RecordBatch.from_pydict(
-                {"doc_id": docs.values} | {name: total(_values(found, i, n_words)) * kept for i, name in enumerate(numbers, 3)}
-                | {"groups_sha256": ["" if s is None else hashlib.sha256(s.encode()).hexdigest() for s in spelt]})
+        for docs, sizes, found, *packed in zip(*(batch.column(i) for i in range(6))):
+            codes, n_links, places = (np.frombuffer(zlib.decompress(p.as_py()), np.int32) for p in packed)
+            totals = []
+            for field in (1, 2):
+                values = np.zeros(int(places.max(initial=-1)) + 1, np.int64)
+                if found.is_valid:
+                    values[found.values.field(0).to_numpy()] = found.values.field(field).to_numpy()
+                totals.append(_sums(_sums(values[places], n_links)[codes], sizes.values.to_numpy()))
+            rows = docs.values
+            doc = dict(zip((f.name for f in rows.type), rows.flatten()))
+            yield pa.RecordBatch.from_pydict({name: doc[name] for name in ("doc_id", "n_a", "n_b", "n_groups", "n_links")}
+                                             | {"n_best": totals[0], "count_sum": totals[1], "groups_sha256": doc["groups_sha256"]})
 
 
 def align_tokenizers(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
@@ -203,29 +207,18 @@ def align_tokenizers(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
     ``n_best`` are the overlaps whose count is the highest that the id of ``b`` has, and
     ``count_sum`` is the sum over all overlaps.
     """
-    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "aligned-tokens")
-
-    def kept(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
-
-    blocks = kept(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        _cut_pieces, "block long, docs array<long>, sizes array<int>, words array<string>, counts array<long>, codes binary"), "blocks")
-    distinct = blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).groupBy(F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("n"))
-    pieces = kept(distinct.mapInArrow(_align_pieces(file_a, file_b), "word string, whole boolean, n_a long, n_b long, n_groups long, groups string, links array<long>, n long"), "pieces")
-
-    spoilt = with_word_values(blocks, pieces.where("NOT whole").select("word", F.lit(1).alias("bad")), ["word"]).where("found IS NOT NULL")
-    gone = spoilt.select("codes", "sizes", "words", "found").mapInArrow(_left_out, "word string, gone long").groupBy("word").agg(F.sum("gone").alias("gone"))
-    used = pieces.join(gone, "word", "left").withColumn("n", F.col("n") - F.coalesce("gone", F.lit(0)))
-    counts = kept(used.select("n", F.explode("links").alias("link")).groupBy("link").agg(F.sum("n").alias("count")), "counts")
-    id_b = F.col("link").bitwiseAND(F.lit((1 << 32) - 1)).alias("id_b")
-    ranked = counts.select("link", "count", id_b).join(counts.groupBy(id_b).agg(F.max("count").alias("top")), "id_b").select("link", "count", (F.col("count") == F.col("top")).alias("best"))
-    strength = (pieces.select("word", F.explode("links").alias("link")).join(ranked, "link").groupBy("word")
-                .agg(F.count(F.lit(1)).alias("n_links"), F.count_if("best").alias("n_best"), F.sum("count").alias("count_sum")))
-    values = pieces.join(strength, "word", "left").select(
-        "word", "whole", "groups", "n_a", "n_b", "n_groups", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_links", "n_best", "count_sum")])
-    return with_word_values(blocks, values, ["word"]).select("docs", "sizes", "codes", F.size("words").alias("n_words"), "found").mapInArrow(
-        _put_together, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
+    spark, path = docs.sparkSession, run_dir(docs.sparkSession, "aligned-tokens")
+    (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
+        _align_blocks(file_a, file_b), "block long, docs array<struct<doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string>>, "
+        "sizes array<int>, words array<long>, counts array<long>, codes binary, n_links binary, places binary").write.parquet(path))
+    blocks = spark.read.parquet(path)
+    counts = (blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).groupBy(F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("count"))
+              .withColumn("id_b", F.col("word").bitwiseAND(F.lit((1 << 32) - 1))))
+    # An id of b meets at most as many ids as the other vocabulary has.
+    best = F.col("count") == F.max("count").over(Window.partitionBy("id_b"))
+    strength = counts.select("word", F.when(best, 1).otherwise(0).cast("long").alias("best"), "count")
+    return with_word_values(blocks, strength, ["word"]).select("docs", "sizes", "found", "codes", "n_links", "places").mapInArrow(
+        _add_strength, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
 
 
 def aligned_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
