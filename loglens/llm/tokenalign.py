@@ -40,6 +40,7 @@ from loglens.sources.tables import read_table
 _OTHER_SPACE = r"[^\S \n\x1c-\x1f]"
 _SPACE, _SIGN = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 PIECE = re.compile(f"{_SPACE}*{_SIGN}+(?:{_OTHER_SPACE}{_SPACE}*{_SIGN}+)*(?:{_OTHER_SPACE}{_SPACE}*\\Z)?|{_SPACE}+")
+PIECES_AT_ONCE = 1 << 12
 WORD_START = "▁"
 
 
@@ -111,7 +112,7 @@ class TokenizerPair:
 
     def encode(self, pieces: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of pieces that begin with white space, as they are inside a text."""
-        ids_a = [e.ids for e in self.a.encode_batch(pieces, add_special_tokens=False)]
+        ids_a = [e.ids for i in range(0, len(pieces), PIECES_AT_ONCE) for e in self.a.encode_batch_fast(pieces[i:i + PIECES_AT_ONCE], add_special_tokens=False)]
         # b puts a word start before what it gets: it stands for the blank, or else is taken away again.
         blank = [p[0] == " " for p in pieces]
         ids_b = self.b.encode([p[1:] if own else p for p, own in zip(pieces, blank)], num_threads=1)
