@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from loglens.functions.fields import SPACE, field, with_split
 from loglens.functions.times import day_of, seconds_of
+from loglens.operators.near_texts import near_texts
 from loglens.operators.topk import top_k_per_group
 from loglens.plans.weblog import _ACCESS_FIELDS, _ACCESS_TIMED
+from loglens.session import run_dir
 from loglens.sources.tables import read_table
 from loglens.sources.weblog import ACCESS_PATH, access_time, client_ip, is_valid_referrer_line, referrer_url
 
@@ -26,7 +28,7 @@ REPLACEMENT = "\ufffd"
 def page_lines(lines: DataFrame) -> DataFrame:
     """``source_file, line_no, ip, s, page`` of timed lines, each log position once; ``s`` is the time in seconds."""
     f = with_split(lines, SPACE, "f", keep=("source_file", "line_no"))
-    timed = f.select("source_file", "line_no", client_ip(F.col("f")).alias("ip"), seconds_of(access_time(F.col("f"))).alias("s"),
+    timed = f.select("source_file", "line_no", client_ip(F.col("f")).alias("ip"), F.explode(F.array(seconds_of(access_time(F.col("f"))))).alias("s"),
                      field(F.col("f"), ACCESS_PATH).alias("page"))
     return timed.where(F.col("s").isNotNull()).distinct()
 
@@ -87,6 +89,22 @@ def search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_client.groupBy("term").agg(F.sum("n").alias("searches"), F.count(F.lit(1)).alias("visitors"))
 
 
+def misspelt_searches(spark: SparkSession, tables_dir: str, times: int = 5) -> DataFrame:
+    """For each search term, the term at least ``times`` as frequent that was probably meant.
+
+    The two are at most two edits apart, and fewer than half the signs of the rarer one.
+    """
+    path = run_dir(spark, "search-terms")
+    search_terms(spark, tables_dir).select("term", "searches").write.parquet(path)
+    terms = spark.read.schema("term string, searches long").parquet(path)
+    meant = terms.select(F.col("term").alias("suggestion"), F.col("searches").alias("suggestion_searches"))
+    pairs = near_texts(terms.select("term"), meant.where(F.col("suggestion_searches") >= times).select("suggestion"), "term", "suggestion")
+    near = pairs.where(2 * F.col("edits") < F.length("term")).join(terms, "term").join(meant, "suggestion")
+    best = F.min(F.struct("edits", (-F.col("suggestion_searches")).alias("fewest"), "suggestion")).alias("best")
+    return (near.where(F.col("suggestion_searches") >= times * F.col("searches")).groupBy("term", "searches").agg(best)
+            .select("term", "searches", "best.suggestion", "best.edits", (-F.col("best.fewest")).alias("suggestion_searches")))
+
+
 def broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links that lead to missing pages, with how often they were followed, so that they can be repaired."""
     f = with_split(read_table(spark, tables_dir, "access_log"), SPACE, "f")

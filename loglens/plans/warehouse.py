@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,10 +22,14 @@ COMPLETE_LINE = (r'^[^ ]+ [^ ]+ [^ ]+ \[[0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}
 COLUMNS = ("source_file", "line_no", "ip", "day", "time", "request", "status", "bytes", "url", "agent", "longitude", "latitude")
 
 
-def write_warehouse(lines: DataFrame, range_lines: DataFrame, out_dir: str) -> None:
-    """Write complete lines to ``part=accepted/day=...`` and all others to ``part=quarantine`` below ``out_dir``.
+STORED = ("source_file string, line_no long, line string, ip string, time string, request string, status int, bytes long, url string, agent string, "
+          "longitude string, latitude string, part string, day string")
+
+
+def warehouse_rows(lines: DataFrame, range_lines: DataFrame) -> DataFrame:
+    """Each log position once: complete lines typed, with ``part`` accepted, and all others as written, with ``part`` quarantine.
 
-    Each log position is written once.  Bad or overlapping ranges fail before anything is written.
+    Bad or overlapping ranges fail at once.
     """
     ranges = prepare_ranges(range_lines)
     trimmed = F.rtrim("line")
@@ -41,17 +47,21 @@ def write_warehouse(lines: DataFrame, range_lines: DataFrame, out_dir: str) -> N
              "bytes": F.get(numbers, F.lit(2)).try_cast("long"), "url": quoted(9), "agent": quoted(11), "ip_num": ipv4_to_long(piece(0))}
     rows = rows.select("source_file", "line_no", F.when(~good, F.col("line")).alias("line"), F.when(good, "accepted").otherwise("quarantine").alias("part"),
                        *[F.when(good, value).alias(name) for name, value in typed.items()])
-    placed = join_ranges(rows, ranges.df, "ip_num", how="left", broadcast=ranges.broadcast).drop("ip_num")
+    return join_ranges(rows, ranges.df, "ip_num", how="left", broadcast=ranges.broadcast).drop("ip_num")
+
+
+def write_warehouse(lines: DataFrame, range_lines: DataFrame, out_dir: str) -> None:
+    """Write complete lines to ``part=accepted/day=...`` and all others to ``part=quarantine`` below ``out_dir``."""
     # Rows of a day come together in files of a good size; large days are split.
-    placed.hint("rebalance", "part", "day").write.partitionBy("part", "day").parquet(out_dir)
+    warehouse_rows(lines, range_lines).hint("rebalance", "part", "day").write.partitionBy("part", "day").parquet(out_dir)
 
 
 def accepted_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).where("part = 'accepted'").withColumn("day", F.col("day").cast("string")).select(*COLUMNS)
+    return spark.read.schema(STORED).parquet(out_dir).where("part = 'accepted'").select(*COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).where("part = 'quarantine'").select("source_file", "line_no", "line")
+    return spark.read.schema(STORED).parquet(out_dir).where("part = 'quarantine'").select("source_file", "line_no", "line")
 
 
 def access_log_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,6 +71,56 @@ def access_log_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accepted_lines(spark, out)
 
 
+# Daily loads ---------------------------------------------------------------------
+#
+# A warehouse folder holds the accepted lines by day (``lines``), the others by load
+# (``quarantine``) and the files already loaded with the load that brought them (``files``).
+
+def _loaded_files(spark: SparkSession, folder: str) -> DataFrame:
+    spark.createDataFrame([], "source_file string, load string").write.mode("ignore").parquet(f"{folder}/files")
+    return spark.read.schema("source_file string, load string").parquet(f"{folder}/files")
+
+
+def _list_files(files: DataFrame, load: str, folder: str) -> None:
+    files.select("source_file", F.lit(load).alias("load")).write.mode("append").parquet(f"{folder}/files")
+
+
+def refresh_warehouse(lines: DataFrame, range_lines: DataFrame, folder: str) -> None:
+    """Add the log files in ``lines`` that the warehouse in ``folder`` does not hold yet.
+
+    Only the days that their lines belong to are written again.  The files count as
+    loaded once all is in place; a load that stopped before that can simply be repeated,
+    as rows that it left behind are replaced.
+    """
+    spark, load = lines.sparkSession, uuid.uuid4().hex
+    work = run_dir(spark, "warehouse-load")
+    new = lines.join(_loaded_files(spark, folder), "source_file", "left_anti")
+    write_warehouse(new, range_lines, f"{work}/new")
+    fresh = spark.read.schema(STORED).parquet(f"{work}/new")
+    files = fresh.select("source_file").distinct()
+
+    accepted = fresh.where("part = 'accepted'").select(*COLUMNS)
+    spark.createDataFrame([], accepted.schema).write.mode("ignore").partitionBy("day").parquet(f"{folder}/lines")
+    old = warehouse_lines(spark, folder).join(accepted.select("day").distinct(), "day", "left_semi").join(files, "source_file", "left_anti")
+    old.select(*COLUMNS).unionAll(accepted).hint("rebalance", "day").write.partitionBy("day").parquet(f"{work}/days")
+    (spark.read.schema(accepted.schema).parquet(f"{work}/days").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(f"{folder}/lines"))
+    (fresh.where("part = 'quarantine'").select("source_file", "line_no", "line", F.lit(load).alias("load"))
+     .write.mode("append").partitionBy("load").parquet(f"{folder}/quarantine"))
+    _list_files(files, load, folder)
+
+
+def warehouse_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The accepted lines of a warehouse that is filled by loads."""
+    return spark.read.schema(STORED).parquet(f"{folder}/lines").select(*COLUMNS)
+
+
+def warehouse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The other lines, without what loads that never ended left behind."""
+    lines = spark.read.schema("source_file string, line_no long, line string, load string").parquet(f"{folder}/quarantine")
+    return lines.join(_loaded_files(spark, folder).select("load").distinct(), "load", "left_semi").select("source_file", "line_no", "line")
+
+
 def _chains(ranges: DataFrame, part: str) -> DataFrame:
     """``ranges`` with neighbours of equal coordinates merged within each ``part``."""
     order = Window.partitionBy(part).orderBy("range_start")

@@ -210,7 +210,9 @@ def top_urls_daily(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFram
 
 def visitor_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Each client's lines grouped into sessions split by more than ``gap_seconds`` of silence."""
-    t = timed_lines(_access(spark, tables_dir)).select("ip", seconds_of(F.col("time")).alias("s"))
+    # The generator keeps the seconds from being computed again for each use.
+    f = _fields(_access(spark, tables_dir))
+    t = f.select(client_ip(F.col("f")).alias("ip"), F.explode(F.array(seconds_of(access_time(F.col("f"))))).alias("s"))
     return sessionize(t, "ip", "s", gap_seconds).select("ip", "session_no", "start_time", "end_time", "views")
 
 
@@ -234,6 +236,8 @@ def crawler_share(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFram
 
 # Loading, cleaning and quarantine ------------------------------------------------
 
+SORTED_OUT = "source_file string, line_no long, ip string, url string, line string, reason string, part string"
+
 def split_fields_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line as its field count and field array."""
     lines = _access(spark, tables_dir)
@@ -270,12 +274,12 @@ def access_log_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 def accepted_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The parsed ``source_file, line_no, ip, url`` rows written by :func:`access_log_quarantine`."""
-    return spark.read.parquet(out_dir).where(F.col("part") == "accepted").select("source_file", "line_no", "ip", "url")
+    return spark.read.schema(SORTED_OUT).parquet(out_dir).where(F.col("part") == "accepted").select("source_file", "line_no", "ip", "url")
 
 
 def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rejected ``source_file, line_no, line, reason`` rows written by :func:`access_log_quarantine`."""
-    return (spark.read.parquet(out_dir).where(F.col("part") == "quarantine")
+    return (spark.read.schema(SORTED_OUT).parquet(out_dir).where(F.col("part") == "quarantine")
             .select("source_file", "line_no", "line", "reason"))
 
 

@@ -67,6 +67,27 @@ def word_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.join(files, "word").select("word", "source_file", "cnt", "files", (F.col("cnt") * F.log(F.lit(total) / F.col("files"))).alias("weight"))
 
 
+def word_pairs(spark: SparkSession, tables_dir: str, min_count: int = 5, min_llr: float = 10.83) -> DataFrame:
+    """Words that stand next to each other more often than chance would have it, such as names and fixed phrases.
+
+    The likelihood ratio compares how often both words meet with how often each has any
+    neighbour at all; 10.83 leaves one chance in a thousand that they are independent.
+    """
+    words = F.filter(split_fields(F.col("line"), SPACE), lambda w: w != "")
+    lines = _corpus(spark, tables_dir).select(F.explode(F.array(words)).alias("w"))
+    met = F.arrays_zip(F.slice("w", F.lit(1), F.size("w") - 1).alias("word"), F.slice("w", F.lit(2), F.size("w") - 1).alias("next_word"))
+    path = run_dir(spark, "word-pairs")
+    lines.where(F.size("w") > 1).select(F.inline(met)).groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("cnt")).write.parquet(path)
+    pairs = spark.read.schema("word string, next_word string, cnt long").parquet(path)
+    total = pairs.agg(F.coalesce(F.sum("cnt"), F.lit(0))).first()[0]
+    firsts, seconds = (pairs.groupBy(word).agg(F.sum("cnt").cast("double").alias(name)) for word, name in (("word", "a"), ("next_word", "b")))
+    known = pairs.where(F.col("cnt") >= min_count).join(firsts, "word").join(seconds, "next_word")
+    n, a, b, cnt = F.lit(float(total)), F.col("a"), F.col("b"), F.col("cnt")
+    seen = [(cnt, a * b / n), (a - cnt, a * (n - b) / n), (b - cnt, (n - a) * b / n), (n - a - b + cnt, (n - a) * (n - b) / n)]
+    llr = 2 * sum((F.when(o > 0, o * F.ln(o / e)).otherwise(0.0) for o, e in seen), F.lit(0.0))
+    return known.where(cnt > a * b / n).select("word", "next_word", "cnt", llr.alias("llr")).where(F.col("llr") > min_llr)
+
+
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every token occurrence with the file and line it came from."""
     return tokens_of(_corpus(spark, tables_dir), keep=("source_file", "line_no"))
@@ -130,3 +151,17 @@ WORD_INDEX_SQL = f"""
     WITH c AS (SELECT token AS word, source_file, count(*) AS cnt FROM ({TOKENIZE_SQL}) GROUP BY 1, 2)
     SELECT word, source_file, cnt, files, cnt * ln((SELECT count(DISTINCT source_file) FROM corpus_lines) / files) AS weight
     FROM c JOIN (SELECT word, count(*) AS files FROM c GROUP BY 1) USING (word)"""
+
+WORD_PAIRS_SQL = f"""
+    WITH t AS (SELECT source_file, line_no, i, token FROM (
+                   SELECT source_file, line_no, unnest(string_split(line, ' ')) AS token, generate_subscripts(string_split(line, ' '), 1) AS i FROM corpus_lines)
+               WHERE token <> ''),
+    p AS (SELECT token AS word, lead(token) OVER (PARTITION BY source_file, line_no ORDER BY i) AS next_word FROM t),
+    c AS (SELECT word, next_word, count(*) AS cnt FROM p WHERE next_word IS NOT NULL GROUP BY 1, 2),
+    s AS (SELECT *, CAST(sum(cnt) OVER (PARTITION BY word) AS DOUBLE) AS a, CAST(sum(cnt) OVER (PARTITION BY next_word) AS DOUBLE) AS b,
+                 CAST(sum(cnt) OVER () AS DOUBLE) AS n FROM c),
+    l AS (SELECT *, 2 * (cnt * ln(cnt / (a * b / n)) + CASE WHEN a > cnt THEN (a - cnt) * ln((a - cnt) / (a * (n - b) / n)) ELSE 0 END
+                         + CASE WHEN b > cnt THEN (b - cnt) * ln((b - cnt) / ((n - a) * b / n)) ELSE 0 END
+                         + CASE WHEN n - a - b + cnt > 0 THEN (n - a - b + cnt) * ln((n - a - b + cnt) / ((n - a) * (n - b) / n)) ELSE 0 END) AS llr
+          FROM s WHERE cnt >= 5 AND cnt > a * b / n)
+    SELECT word, next_word, cnt, llr FROM l WHERE llr > 10.83"""

@@ -4,7 +4,7 @@ import re
 from collections import Counter, defaultdict
 from urllib.parse import unquote_to_bytes
 
-from conftest import assert_same_rows, duck, duck_rows, spark_rows
+from tables import assert_same_rows, duck, duck_rows, spark_rows
 from loglens.plans import clicks, warehouse, words
 
 

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from conftest import duck_rows
+from tables import duck_rows
 from loglens.operators.topk import approx_top_k
 from loglens.operators.pagerank import pagerank
 from loglens.plans import graph, hotspots, weblog, words
