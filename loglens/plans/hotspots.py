@@ -135,7 +135,7 @@ def hotspots_db_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     url = jdbc.embedded_url(spark, f"{out}/database")
     props = jdbc.connection_properties(url)
     ip_hotspots(spark, tables_dir, url, props)
-    return jdbc.read_table(spark, url, "iplocation", props)
+    return jdbc.read_spread(spark, url, "iplocation", "total_count", props)
 
 
 def jdbc_append_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,7 +149,7 @@ def jdbc_append_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     jdbc.ensure_table(spark, url, "iplocation", IPLOCATION_COLUMNS, props)
     for _ in range(2):
         jdbc.write_table(counts, url, "iplocation", "append", props)
-    return jdbc.read_table(spark, url, "iplocation", props)
+    return jdbc.read_spread(spark, url, "iplocation", "total_count", props)
 
 
 def hotspot_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:

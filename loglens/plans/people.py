@@ -91,10 +91,10 @@ def head_rows(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     return top_k(people(spark, tables_dir), [F.asc("id"), F.asc("name"), F.asc("age")], n, rank_col=None)
 
 
-def sorted_people(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Person rows sorted in SQL: age descending, then id and name ascending."""
-    people(spark, tables_dir)
-    return spark.sql(EXPORT_ORDER_SQL)
+def sorted_rows(rows: DataFrame) -> DataFrame:
+    """Person ``rows`` sorted in SQL: age descending, then id and name ascending."""
+    rows.createOrReplaceTempView(VIEW)
+    return rows.sparkSession.sql(EXPORT_ORDER_SQL)
 
 
 # Reference SQL (DuckDB dialect, over a view per table) -------------------------
