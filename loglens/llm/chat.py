@@ -44,12 +44,20 @@ def text_part(text: Column) -> Column:
 
 
 def flatten_parts(parts: Column) -> Column:
-    """The turn's text with placeholders in place of attachments, in order."""
-    def visit(part: Column, i: Column) -> Column:
-        return (F.when(F.coalesce(part["kind"], F.lit("text")) == "text", escape(F.coalesce(part["text"], F.lit(""))))
-                .otherwise(F.concat(F.lit("<|"), F.url_encode(part["kind"]), F.lit(":"), i.cast("string"), F.lit("|>"))))
+    """The turn's text with placeholders in place of attachments, in order.
 
-    return F.coalesce(F.array_join(F.transform(parts, visit), ""), F.lit(""))
+    Neighbouring texts are joined before they are escaped, so that no control string can hide in two halves.
+    """
+    def visit(part: Column, i: Column) -> Column:
+        is_text = F.coalesce(part["kind"], F.lit("text")) == "text"
+        mark = F.concat(F.lit("<|"), F.url_encode(part["kind"]), F.lit(":"), i.cast("string"), F.lit("|>"))
+        return F.struct(F.when(~is_text, mark).alias("mark"), F.when(is_text, F.coalesce(part["text"], F.lit(""))).alias("text"))
+
+    whole = F.aggregate(F.transform(parts, visit), F.struct(F.lit("").alias("done"), F.lit("").alias("text")), lambda so_far, part: F.when(
+        part["mark"].isNull(), F.struct(so_far["done"].alias("done"), F.concat(so_far["text"], part["text"]).alias("text"))).otherwise(
+        F.struct(F.concat(so_far["done"], escape(so_far["text"]), part["mark"]).alias("done"), F.lit("").alias("text"))),
+        lambda so_far: F.concat(so_far["done"], escape(so_far["text"])))
+    return F.coalesce(whole, F.lit(""))
 
 
 def attachments(parts: Column) -> Column:

@@ -32,9 +32,9 @@ from loglens.sources.tables import read_table
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:"[^"]*"|'[^']*'|[^>"'])*/>"""
                     r"""|<(script|style|noscript|template|textarea|title|svg|select|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"""
-                    r"""|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S | re.I)
-NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+                    r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^>=]|=\s*+(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))?)*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S | re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"?|'[^']*'?|[^\s]*))?""")
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 VOID = set("area base col embed hr img input link meta param source track wbr br".split())
 CONTENT_TAGS = {"article": 4.0, "main": 3.0}
@@ -109,7 +109,8 @@ def blocks(page: str) -> list[tuple[str, float, int]]:
                 stack.pop()
             _, evidence, _, inside, doubt = stack[-1]
             # Ids of headings and paragraphs are made from their text.
-            named = [(kind.lower(), n.strip("\"'")) for kind, n in NAMES.findall(m[4])] if m[4] else []
+            attributes = {name.lower(): value.strip("\"'") for name, value in reversed(ATTRIBUTE.findall(m[4]))} if m[4] else {}
+            named = [(kind, n) for kind, n in attributes.items() if kind in ("class", "id", "role") and n]
             names = " ".join(n for kind, n in named if kind != "id" or tag != "p" and tag not in HEADINGS)
             own = CONTENT_TAGS.get(tag, 0.0) + (0.0 if tag == "header" and inside else BOILERPLATE_TAGS.get(tag, 0.0))
             if names and tag not in ("html", "body", "article", "main") or "comment" in names:
@@ -120,7 +121,7 @@ def blocks(page: str) -> list[tuple[str, float, int]]:
                 elif tag not in HEADINGS:
                     doubts.append([doubt, 0, 0, 0, 0])
                     doubt = len(doubts) - 1
-            if m[4] and HIDDEN.search(m[4]):
+            if "hidden" in attributes or attributes.get("aria-hidden", "").lower() == "true" or NOT_SHOWN.search(attributes.get("style", "")):
                 own -= 9.0
             elements += 1
             stack.append((tag, evidence + own, elements, inside or tag in CONTENT_TAGS, doubt))
@@ -136,37 +137,56 @@ def blocks(page: str) -> list[tuple[str, float, int]]:
 
 
 def content_side(evidence: list[float], ties: dict[tuple[int, int], float]) -> list[bool]:
-    """Which blocks stay with the source after a minimum cut, by shortest augmenting paths."""
-    n = len(evidence)
+    """Which blocks stay with the source after a minimum cut.
+
+    Each pass measures how far blocks lie from supply and then fills all paths that lead
+    away from it at once, so few passes over the page are enough.
+    """
+    n, least = len(evidence), 1e-9
     if min(evidence) >= 0 or max(evidence) <= 0:
         return [e > 0 or min(evidence) >= 0 for e in evidence]
     room: list[dict[int, float]] = [{} for _ in range(n)]
     for (a, b), weight in ties.items():
         room[a][b] = room[b][a] = weight
+    near = [list(own) for own in room]
     supply, demand = [max(e, 0.0) for e in evidence], [max(-e, 0.0) for e in evidence]
     while True:
-        came = {i: i for i in range(n) if supply[i] > 1e-9}
-        queue, end = deque(came), None
-        while queue and end is None:
+        sources = [i for i in range(n) if supply[i] > least]
+        far, queue = [-1] * n, deque(sources)
+        for i in sources:
+            far[i] = 0
+        while queue:
             a = queue.popleft()
             for b, left in room[a].items():
-                if left > 1e-9 and b not in came:
-                    came[b] = a
-                    if demand[b] > 1e-9:
-                        end = b
-                        break
+                if left > least and far[b] < 0:
+                    far[b] = far[a] + 1
                     queue.append(b)
-        if end is None:
-            return [i in came for i in range(n)]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min(demand[end], supply[path[-1]], *(room[a][b] for b, a in zip(path, path[1:])))
-        demand[end] -= flow
-        supply[path[-1]] -= flow
-        for b, a in zip(path, path[1:]):
-            room[a][b] -= flow
-            room[b][a] += flow
+        if not any(d > least and f >= 0 for d, f in zip(demand, far)):
+            return [f >= 0 for f in far]
+        tried = [0] * n
+        for source in sources:
+            path = [source]
+            while path and supply[source] > least:
+                a = path[-1]
+                if demand[a] > least:
+                    steps = list(zip(path, path[1:]))
+                    flow = min(demand[a], supply[source], *(room[x][y] for x, y in steps))
+                    demand[a] -= flow
+                    supply[source] -= flow
+                    for x, y in steps:
+                        room[x][y] -= flow
+                        room[y][x] += flow
+                    del path[next((i for i, (x, y) in enumerate(steps) if room[x][y] <= least), len(steps)) + 1:]
+                elif tried[a] == len(near[a]):
+                    path.pop()
+                    if path:
+                        tried[path[-1]] += 1
+                else:
+                    b = near[a][tried[a]]
+                    if far[b] == far[a] + 1 and room[a][b] > least:
+                        path.append(b)
+                    else:
+                        tried[a] += 1
 
 
 def main_text(page: str | None) -> str:

@@ -166,8 +166,7 @@ def search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, beam: int = B
     """
     spark = nodes.sparkSession
     links = graph.groupBy("a").agg(F.collect_list("b").alias("next"))
-    queries = _saved(queries.withColumn("block", F.floor((F.row_number().over(Window.partitionBy(F.pmod("query", F.lit(1000))).orderBy("query")) - 1)
-                                                         / (QUERY_BLOCK // 1000))), "queries")
+    queries = _saved(queries.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(-(-queries.count() // QUERY_BLOCK) or 1))), "queries")
     found = spark.createDataFrame([], "query long, point long, score double")
     for (block,) in queries.select("block").distinct().orderBy("block").collect():
         rows = queries.where(F.col("block") == block).orderBy("query").select("query", "vector").toArrow().combine_chunks()

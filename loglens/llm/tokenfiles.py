@@ -11,7 +11,8 @@ within it that give its place in the order, its documents, and its ids.  Arrays
 in little-endian order as listed in ``SECTIONS``, and a line feed ends the file.
 
 Texts are cut at blanks before they are encoded, and each distinct word is encoded once.
-No tokenizer that splits texts into words first can tell the difference.
+This holds for tokenizers that lower the case, split texts into runs of letters and of
+other signs, and mark the end of each run.
 
 Defined cases: a null text is empty and has the end id alone; documents without an id
 come first; those that share an id follow each other in the order of a text hash; an
@@ -21,6 +22,7 @@ empty table gives no ids.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -46,8 +48,11 @@ FILE_IDS = 1 << 23
 HEADER = 64
 BLOCKS_AT_ONCE = 1 << 12
 # Words whose ids a worker remembers, and those that the tokenizer gets at once.
-WORDS_HELD = 1 << 19
+WORDS_HELD = 1 << 20
 WORDS_AT_ONCE = 1 << 12
+WORD_END = "</w>"
+# A sign that closes a word and stands before a blank is a word of its own to the tokenizer.
+LAST_SIGN = re.compile("(?<=[a-z])([.,;:!?])(?=[ \n])")
 # The arrays of a file and their types, in order: documents first, then blocks, exceptions and packed bits.
 SECTIONS = {"doc": "<i8", "has_id": "u1", "doc_end": "<u8", "lowest": "<u4", "width": "u1", "start": "<u8", "exceptions_end": "<u8",
             "exception_place": "u1", "exception_bits": "<u4", "packed": "<u8"}
@@ -134,41 +139,60 @@ class IdFile:
 
 
 class WordEncoder:
-    """Ids of texts from a tokenizer that encodes words one by one; each distinct word is encoded once."""
+    """Ids of texts from a tokenizer that encodes words one by one and marks their ends; each distinct word is encoded once."""
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self._forget()
 
     def _forget(self) -> None:
-        self.index, self.ids, self.ends = {}, np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.index, self.ids, self.start, self.length = {}, np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _encode(self, words: list[str], letters: bool) -> tuple[list[np.ndarray], np.ndarray]:
+        """Ids of ``words`` and how many each has.  Words of ``letters`` alone have one end each, so they are encoded as one text."""
+        if letters:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(words):
+                return [ids], np.diff(ends, prepend=0)
+        new = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return [np.fromiter(chain.from_iterable(new), np.uint32)], np.fromiter(map(len, new), np.int64, len(new))
 
     def _learn(self, words: list[str]) -> None:
-        ids, lengths = [self.ids], []
-        for i in range(0, len(words), WORDS_AT_ONCE):
-            new = [e.ids for e in self.tokenizer.encode_batch_fast(words[i:i + WORDS_AT_ONCE], add_special_tokens=False)]
-            lengths += map(len, new)
-            ids.append(np.fromiter(chain.from_iterable(new), np.uint32))
+        plain = np.fromiter(map(str.isalpha, words), bool, len(words))
+        ids, lengths, order = [self.ids], [], []
+        for letters in (True, False):
+            own = np.flatnonzero(plain == letters)
+            for i in range(0, len(own), WORDS_AT_ONCE):
+                more, sizes = self._encode([words[j] for j in own[i:i + WORDS_AT_ONCE].tolist()], letters)
+                ids += more
+                lengths.append(sizes)
+            order.append(own)
+        order, lengths = np.argsort(np.concatenate(order)), np.concatenate([np.zeros(0, np.int64), *lengths])
+        self.start = np.concatenate([self.start, (len(self.ids) + np.cumsum(lengths) - lengths)[order]])
+        self.length = np.concatenate([self.length, lengths[order]])
         self.ids = np.concatenate(ids)
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.array(lengths, np.int64))])
 
     def __call__(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text closed by ``end_id``, and where each text ends."""
         if len(self.index) > WORDS_HELD:
             self._forget()
-        words = [t.replace("\n", " ").split(" ") for t in texts]
+        words = [LAST_SIGN.sub(r" \1", t.lower() if t.isascii() and "<|" not in t else t).replace("\n", " ").split(" ") for t in texts]
         sizes, known = np.fromiter(map(len, words), np.int64, len(words)), len(self.index)
         codes = coded(list(chain.from_iterable(words)), self.index)
         self._learn(list(islice(self.index, known, None)))
 
-        lengths = (self.ends[1:] - self.ends[:-1])[codes]
+        lengths = self.length[codes]
         total = np.concatenate([[0], np.cumsum(lengths)])
         # Every id of a text moves by one place for each end id before it.
         text_ends = total[np.cumsum(sizes)] + np.arange(1, len(texts) + 1)
         out = np.full(int(total[-1]) + len(texts), end_id, np.uint32)
         inside = np.ones(len(out), bool)
         inside[text_ends - 1] = False
-        out[inside] = self.ids[np.repeat(self.ends[codes] - total[:-1], lengths) + np.arange(total[-1])]
+        out[inside] = self.ids[np.repeat(self.start[codes] - total[:-1], lengths) + np.arange(total[-1])]
         return out, text_ends
 
 

@@ -61,23 +61,28 @@ def segments(places: list[int], scores: list[float], other: float) -> list[tuple
     """All maximal-scoring segments of a sequence that scores ``other`` except at ``places``: first, last, score.
 
     The list of candidates keeps the running total before and after each; a new
-    candidate is merged back while that makes it larger.
+    candidate is merged back while that makes it larger.  Each has a link to the
+    nearest earlier one that starts from a lower total, so none is passed twice.
     """
     kept: list[tuple[int, int, float, float]] = []
+    lower: list[int] = []
     total, last = 0.0, -1
     for place, score in zip(places, scores):
         total += other * (place - last - 1)
         now = (place, place, total, total + score)
         total, last = total + score, place
+        i = len(kept) - 1
         while True:
-            i = len(kept) - 1
             while i >= 0 and kept[i][2] >= now[2]:
-                i -= 1
+                i = lower[i]
             if i < 0 or kept[i][3] >= now[3]:
                 break
             now = (kept[i][0], now[1], kept[i][2], now[3])
-            del kept[i:]
+            before = lower[i]
+            del kept[i:], lower[i:]
+            i = before
         kept.append(now)
+        lower.append(i)
     return [(first, end, right - left) for first, end, left, right in kept]
 
 
