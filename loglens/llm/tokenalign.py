@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from loglens.llm.textblocks import block_number, coded, with_word_values
@@ -40,7 +41,8 @@ from loglens.sources.tables import read_table
 _OTHER_SPACE = r"[^\S \n\x1c-\x1f]"
 _SPACE, _SIGN = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 PIECE = re.compile(f"{_SPACE}*{_SIGN}+(?:{_OTHER_SPACE}{_SPACE}*{_SIGN}+)*(?:{_OTHER_SPACE}{_SPACE}*\\Z)?|{_SPACE}+")
-PIECES_AT_ONCE = 1 << 12
+# How byte-level tokenizers split texts into words before they merge bytes.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_START = "▁"
 
 
@@ -101,18 +103,19 @@ class TokenizerPair:
     """A byte-level tokenizer ``a`` and a tokenizer ``b`` of word pieces, which both see a blank before each text."""
 
     def __init__(self, file_a: str, file_b: str):
-        self.a, self.b = Tokenizer.from_file(file_a), SentencePieceProcessor(model_file=file_b)
-        self.a.encode_special_tokens = True
+        self.b = SentencePieceProcessor(model_file=file_b)
         # Byte-level vocabularies write printable bytes as themselves and the others, in order, as 256 and up.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         signs = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-        self.bytes_a = {i: bytes(signs.get(c, 0) for c in token) for token, i in self.a.get_vocab(with_added_tokens=False).items()}
+        self.bytes_a = {i: bytes(signs.get(c, 0) for c in token) for token, i in Tokenizer.from_file(file_a).get_vocab(with_added_tokens=False).items()}
+        # Ids of merged tokens rise in the order of their merges, so they serve as ranks.
+        self.a = Encoding("a", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks={token: i for i, token in self.bytes_a.items()}, special_tokens={})
         piece = self.b.id_to_piece
         self.bytes_b = [bytes([int(piece(i)[1:-1], 16)]) if self.b.is_byte(i) else piece(i).replace(WORD_START, " ").encode() for i in range(self.b.vocab_size())]
 
     def encode(self, pieces: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of pieces that begin with white space, as they are inside a text."""
-        ids_a = [e.ids for i in range(0, len(pieces), PIECES_AT_ONCE) for e in self.a.encode_batch_fast(pieces[i:i + PIECES_AT_ONCE], add_special_tokens=False)]
+        ids_a = list(map(self.a.encode_ordinary, pieces))
         # b puts a word start before what it gets: it stands for the blank, or else is taken away again.
         blank = [p[0] == " " for p in pieces]
         ids_b = self.b.encode([p[1:] if own else p for p, own in zip(pieces, blank)], num_threads=1)

@@ -68,12 +68,12 @@ def test_galloping_finds_the_first_number_not_smaller():
         assert (tokenalign.gallop(short, long) == np.searchsorted(long, short)).all()
 
 
-def aligned(docs, pair, encode_b):
+def aligned(docs, pair, encode_a, encode_b):
     """Whole texts encoded at once, with all ends and overlaps compared one by one."""
     found, counts = [], Counter()
     for _, text in docs:
         want = f" {text or ''}".encode()
-        a, b = pair.a.encode(want.decode(), add_special_tokens=False).ids, encode_b(text or "")
+        a, b = encode_a(want.decode(), add_special_tokens=False).ids, encode_b(text or "")
         tokens = [[table[i] for i in ids] for ids, table in ((a, pair.bytes_a), (b, pair.bytes_b))]
         if not text or any(b"".join(t) != want for t in tokens):
             found.append(None)
@@ -106,6 +106,8 @@ def aligned(docs, pair, encode_b):
 def test_alignment_matches_a_plain_one(spark):
     files = f"{FOLDER}/byte_bpe_50k.json", f"{FOLDER}/piece_bpe_32k.model"
     docs = table(spark, odd_texts(1500))
-    want = aligned([(r.doc_id, r.text) for r in docs.collect()], tokenalign.TokenizerPair(*files), SentencePieceProcessor(model_file=files[1]).encode)
+    whole = Tokenizer.from_file(files[0])
+    whole.encode_special_tokens = True
+    want = aligned([(r.doc_id, r.text) for r in docs.collect()], tokenalign.TokenizerPair(*files), whole.encode, SentencePieceProcessor(model_file=files[1]).encode)
     assert Counter(tuple(r) for r in tokenalign.align_tokenizers(docs, *files).collect()) == want
     assert 0 < sum(n for r, n in want.items() if r[-1] == "") < 1000
