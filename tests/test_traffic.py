@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens.operators.near_texts import near_texts
-from loglens.plans import clicks, traffic, words
+from loglens.plans import clicks, templates, traffic, weblog, words
 from tables import assert_same_rows, duck, duck_rows, spark_rows
 
 
@@ -120,3 +120,21 @@ def test_word_pairs_match_reference_sql(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
     rounded = lambda rows: [(*r[:3], float(f"{r[3]:.6g}")) for r in rows]
     assert_same_rows(rounded(spark_rows(words.word_pairs(spark, tables_dir))), rounded(duck_rows(tables_dir, words.WORD_PAIRS_SQL)))
+
+
+def test_templates_gather_lines_that_differ_in_details(spark):
+    made_up = [f'10.0.0.{i} - user{i} [04/Mar/2024:00:00:{i:02d} +0800] "-" 408 0' for i in range(40)] + [f"unknown - - cut{i} off{i} here" for i in range(30)] + ["", "alone"]
+    found = templates.line_templates(spark.createDataFrame([("short", line) for line in made_up], "reason string, line string"), share=0.1)
+    assert {(r.template, r.lines) for r in found.collect()} == {('<ip> - <*> <time> +0800] "-" <number> <number>', 40), ("unknown - - <*> here", 30), ("<*>", 2)}
+    assert templates.line_templates(spark.createDataFrame([], "reason string, line string")).collect() == []
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_templates_hold_every_quarantined_line_once(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    rows = templates.log_templates(spark, tables_dir).collect()
+    want = Counter(r.reason for r in weblog.access_log_quarantine(spark, tables_dir).select("reason").collect())
+    got = Counter()
+    for r in rows:
+        got[r.reason] += r.lines
+    assert got == want and len({(r.reason, r.template) for r in rows}) == len(rows) < 0.2 * sum(want.values())
