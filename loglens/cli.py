@@ -10,10 +10,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from loglens.plans import clicks, clusters, exports, graph, hotspots, people, templates, traffic, warehouse, weblog, words
+from loglens.plans import clicks, clusters, exports, graph, hotspots, journeys, people, templates, traffic, warehouse, weblog, words
 from loglens.session import build_session
 
-_MODULES = (weblog, clicks, traffic, templates, warehouse, hotspots, words, people, exports, graph, clusters)
+_MODULES = (weblog, clicks, journeys, traffic, templates, warehouse, hotspots, words, people, exports, graph, clusters)
 
 
 def _job(name: str):

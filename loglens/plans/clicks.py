@@ -25,11 +25,14 @@ SEARCH_PAGE = "/search?"
 REPLACEMENT = "\ufffd"
 
 
-def page_lines(lines: DataFrame) -> DataFrame:
-    """``source_file, line_no, ip, s, page`` of timed lines, each log position once; ``s`` is the time in seconds."""
+def page_lines(lines: DataFrame, *more: Column) -> DataFrame:
+    """``source_file, line_no, ip, s, page`` of timed lines, each log position once; ``s`` is the time in seconds.
+
+    ``more`` are further columns made from the line's fields ``f``.
+    """
     f = with_split(lines, SPACE, "f", keep=("source_file", "line_no"))
     timed = f.select("source_file", "line_no", client_ip(F.col("f")).alias("ip"), F.explode(F.array(seconds_of(access_time(F.col("f"))))).alias("s"),
-                     field(F.col("f"), ACCESS_PATH).alias("page"))
+                     field(F.col("f"), ACCESS_PATH).alias("page"), *more)
     return timed.where(F.col("s").isNotNull()).distinct()
 
 
