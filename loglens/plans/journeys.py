@@ -117,13 +117,18 @@ def site_losses(moves: DataFrame) -> DataFrame:
         raise ValueError(f"more than {MOST_LINKED_SITES} sites have visitors who come again; group sites before sharing out credit")
     place = {name: i for i, name in enumerate(names)}
     inner, wins, first = np.eye(len(names)), np.zeros(len(names)), np.zeros(len(names))
-    for r in onward.join(linked, "site", "left_semi").toLocalIterator():
-        inner[place[r.origin], place[r.site]] -= r.p
-    ends = onward.join(linked, "site", "left_anti").join(chances, "site").groupBy("origin").agg(F.sum(F.col("p") * F.col("wins")).alias("wins"))
-    for r in chances.join(linked, "site", "left_semi").unionAll(ends).collect():
-        wins[place[r.site]] += r.wins
-    for r in starts.join(linked, "site", "left_semi").collect():
-        first[place[r.site]] = r.p
+    ends = onward.join(linked, "site", "left_anti").join(chances, "site").groupBy("origin").agg(F.sum(F.col("p") * F.col("wins")).alias("p"))
+    nowhere = F.lit(None).cast("string").alias("site")
+    known = (onward.withColumn("kind", F.lit("move"))
+             .unionAll(chances.select("site", nowhere, "wins", F.lit("win"))).unionAll(ends.select("origin", nowhere, "p", F.lit("win")))
+             .unionAll(starts.select("site", nowhere, "p", F.lit("start"))))
+    for r in known.join(linked.withColumnRenamed("site", "origin"), "origin", "left_semi").toLocalIterator():
+        if r.kind == "win":
+            wins[place[r.origin]] += r.p
+        elif r.kind == "start":
+            first[place[r.origin]] = r.p
+        elif r.site in place:
+            inner[place[r.origin], place[r.site]] -= r.p
     visits = np.linalg.inv(inner)
     comes = first @ visits
     solved = spark.createDataFrame([(n, float(c), float(l)) for n, c, l in zip(names, comes, comes / np.diag(visits) * (visits @ wins))],
