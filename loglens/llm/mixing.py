@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loglens.session import run_dir
 from loglens.sources.tables import read_table
 
 # Weight at equally spaced training times, dealt to the sources in turn.  Their means are 5, 2 and 1.
@@ -105,18 +106,25 @@ def _choose_large(large: Column, wanted: Column, small_total: Column) -> Column:
     return F.aggregate(large, start, step)
 
 
-def mix(docs: DataFrame, size: Column, source: Column, order: Column, schedules: Sequence[Sequence[float]] = SCHEDULES,
-        max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """``row`` (all columns of ``docs``) with ``size, source_size, target, taken, positions``, sorted by first position.
+def _saved(df: DataFrame, name: str) -> DataFrame:
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def plan_mix(docs: DataFrame, size: Column, source: Column, order: Column, schedules: Sequence[Sequence[float]] = SCHEDULES,
+             max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """``row`` (all columns of ``docs``) with ``size, source_size, target, taken, positions, place``, in no order.
 
     ``order`` is a 64-bit hash that gives each document its place inside its
     source.  ``taken`` counts the words the mix takes of the document, with
-    repeats; ``positions`` has the training time of every copy.
+    repeats; ``positions`` has the training time of every copy.  Sizes are saved
+    first, so that planning reads no text again.
     """
     block = F.shiftrightunsigned(F.col("place"), 64 - BLOCK_BITS)
     key = F.when(source.isNull(), F.lit("")).otherwise(F.concat(F.lit("="), source))
     rows = docs.select(F.struct("*").alias("row"), size.alias("size"), key.alias("key"), order.alias("place")).withColumn("block", block)
-    narrow = docs.select(size.alias("size"), source.alias("source"), key.alias("key"), order.alias("place")).withColumn("block", block)
+    narrow = _saved(docs.select(size.alias("size"), source.alias("source"), key.alias("key"), order.alias("place")), "sizes").withColumn("block", block)
     targets = (source_targets(narrow.select("source", "size"), schedules, max_repeats)
                .withColumn("key", F.when(F.col("source").isNull(), F.lit("")).otherwise(F.concat(F.lit("="), F.col("source")))).drop("source"))
     is_large = F.col("size") * LARGE_PART > F.col("source_size")
@@ -139,8 +147,13 @@ def mix(docs: DataFrame, size: Column, source: Column, order: Column, schedules:
     copies = F.when(F.col("size") > 0, F.col("passes") + extra.cast("long")).otherwise(0)
     share = lambda n: F.least(F.lit(1.0), (n * F.col("source_size") + F.col("middle")) / F.col("target"))
     positions = F.when(copies > 0, F.transform(F.sequence(F.lit(0).cast("long"), copies - 1), lambda n: _time_of(share(n), F.col("segments"))))
-    return (placed.select("row", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), positions.alias("positions"), "place")
-            .orderBy(F.col("positions")[0].asc_nulls_last(), "place").drop("place"))
+    return placed.select("row", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), positions.alias("positions"), "place")
+
+
+def mix(docs: DataFrame, size: Column, source: Column, order: Column, schedules: Sequence[Sequence[float]] = SCHEDULES,
+        max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """The rows of ``plan_mix`` without ``place``, sorted by first position."""
+    return plan_mix(docs, size, source, order, schedules, max_repeats).orderBy(F.col("positions")[0].asc_nulls_last(), "place").drop("place")
 
 
 def training_order(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id") -> DataFrame:
@@ -148,13 +161,13 @@ def training_order(docs: DataFrame, text: str = "text", source: str = "source",
     name = "position"
     while name.lower() in map(str.lower, docs.columns):
         name = f"mix_{name}"
-    mixed = mix(docs, word_count(F.col(text)), F.col(source), F.xxhash64(doc_id, text))
+    mixed = plan_mix(docs, word_count(F.col(text)), F.col(source), F.xxhash64(doc_id, text))
     return mixed.select("row.*", F.explode("positions").alias(name)).orderBy(name, F.xxhash64(doc_id))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document a mix of all sources takes, and when: one row per document."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                                                            F.xxhash64("doc_id", "text").alias("place"))
+    docs = _saved(read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"),
+                                                                   F.xxhash64("doc_id", "text").alias("place")), "documents")
     mixed = mix(docs, F.col("size"), F.col("source"), F.col("place"))
     return mixed.select("row.doc_id", "size", "source_size", "target", "taken", F.col("positions")[0].alias("position"))
