@@ -4,7 +4,7 @@ Building: every vector gets ``DEGREE`` neighbours.  A first guess comes from sor
 vectors by which side of random planes they lie on, and comparing each with those around
 it.  Then come rounds of NN-descent: neighbours of a vector are likely neighbours of each
 other, so each vector's neighbourhood is joined together and compared inside, and pairs
-that are closer than what they know so far are added.
+that are closer than what they know so far are added.  Rounds end when few links are new.
 
 Searching: a query starts at a vector of the graph and keeps a beam of the ``BEAM`` closest
 seen.  Each round looks at the neighbours of all new ones in the beam, until none is new.
@@ -14,9 +14,9 @@ Equal vectors are one point of the graph, so copies neither crowd out neighbours
 large groups.  All distances of results are Euclidean, in double precision, on the original
 vectors.
 
-Defined cases: vectors that are null, zero, of an uncommon length or hold null or non-finite
-components take no part; ties go to the smaller id; a query with fewer candidates than asked
-for gets them all; an empty table gives an empty result.
+Defined cases: vectors that are null, zero or hold null or non-finite components take no part;
+vectors are compared with those of their own length; ties go to the smaller id; a query with
+fewer candidates than asked for gets them all; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ DEGREE = 20
 PLANES, SORTS, AROUND = 24, 4, 1024
 # More ranges than this would only add small tasks; each range is compared in runs anyway.
 MOST_RANGES = 4096
-DESCENTS = 2
+# Refinement ends with the round that renews at most this share of all links.
+SETTLED = 0.02
 BEAM = 512
 QUERY_BLOCK = 20_000
 
@@ -56,8 +57,7 @@ def points(vectors: DataFrame) -> DataFrame:
     usable = (F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
               & F.exists("vector", lambda x: x != 0))
     sound = vectors.select("id", F.transform("vector", lambda x: x.cast("double") + 0.0).alias("vector")).where(usable)
-    lengths = sound.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").limit(1).collect()
-    sound = sound.where(F.size("vector") == (lengths[0]["length"] if lengths else 0)).withColumn("hash", F.xxhash64("vector"))
+    sound = sound.withColumn("hash", F.xxhash64("vector"))
     first = sound.groupBy("hash").agg(F.min("id").alias("point"))
     return sound.join(first, "hash").select("point", "vector", "id")
 
@@ -107,9 +107,10 @@ def _compare_neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 
 def _closest(pairs: DataFrame, keep: int) -> DataFrame:
-    """The ``keep`` closest ``b`` of each ``a``."""
+    """The ``keep`` closest ``b`` of each ``a``, each with the least of its other columns."""
     order = Window.partitionBy("a").orderBy("d", "b")
-    return (pairs.groupBy("a", "b").agg(F.min("d").alias("d")).withColumn("place", F.row_number().over(order)).where(F.col("place") <= keep).drop("place"))
+    marks = [F.min(c).alias(c) for c in pairs.columns if c not in ("a", "b")]
+    return (pairs.groupBy("a", "b").agg(*marks).withColumn("place", F.row_number().over(order)).where(F.col("place") <= keep).drop("place"))
 
 
 def build_graph(nodes: DataFrame) -> DataFrame:
@@ -133,7 +134,8 @@ def build_graph(nodes: DataFrame) -> DataFrame:
                 .mapInArrow(_compare_around, "a long, b long, d float"))
         pairs = near if pairs is None else pairs.unionAll(near)
     graph = _saved(_closest(pairs, DEGREE), "neighbours")
-    for _ in range(DESCENTS):
+    links, renewed = graph.count(), graph.count()
+    while renewed > SETTLED * links:
         back = _closest(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "d"), DEGREE)
         around = graph.select("a", "b").unionAll(back.select("a", "b")).unionAll(nodes.select(F.col("point").alias("a"), F.col("point").alias("b"))).distinct()
         # A list that is not full takes any neighbour.
@@ -142,7 +144,9 @@ def build_graph(nodes: DataFrame) -> DataFrame:
                  .select(F.col("point").alias("b"), F.coalesce("reach", F.lit(float("inf")).cast("float")).alias("reach"), "vector"))
         joined = around.join(known, "b").groupBy("a").agg(F.collect_list(F.struct("b", "reach", "vector")).alias("members"))
         better = joined.select("members").mapInArrow(_compare_neighbourhoods, "a long, b long, d float")
-        graph = _saved(_closest(graph.unionAll(better), DEGREE), "neighbours")
+        known_links = graph.select("a", "b", "d", F.lit(False).alias("new")).unionAll(better.select("a", "b", "d", F.lit(True)))
+        marked = _saved(_closest(known_links, DEGREE), "neighbours")
+        graph, links, renewed = marked.drop("new"), marked.count(), marked.where("new").count()
     return graph
 
 
@@ -192,7 +196,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str, every: int = 100, coun
     rows = _saved(points(read_table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))), "points")
     nodes = rows.where("id = point").dropDuplicates(["point"]).select("point", "vector")
     asked = rows.where(F.col("id") % every == 0).select(F.col("id").alias("query"), F.col("point").alias("start"), "vector").dropDuplicates(["query"])
-    found = search(nodes, build_graph(nodes), asked)
+    found = spark.createDataFrame([], "query long, point long, score double")
+    lengths = rows.groupBy(F.size("vector").alias("length")).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("id") % every == 0).alias("asked"))
+    for r in lengths.where("n > 1 and asked > 0").orderBy("length").collect():
+        alike = F.size("vector") == r.length
+        found = found.unionAll(search(nodes.where(alike), build_graph(nodes.where(alike)), asked.where(alike)))
     # One more copy of each point than asked for is enough, as a query is no neighbour of itself.
     copies = rows.select("point", "id").withColumn("copy", F.row_number().over(Window.partitionBy("point").orderBy("id"))).where(F.col("copy") <= count + 1)
     order = Window.partitionBy("query").orderBy("score", "id")

@@ -233,6 +233,18 @@ def test_nearest_vectors(spark, tmp_path):
     assert [i for _, i in got[800]] == list(range(700, 710))
 
 
+def test_vectors_are_compared_with_those_of_their_length(spark, tmp_path):
+    rng = np.random.default_rng(6)
+    rows = [(i, rng.normal(size=3 + i % 2).tolist()) for i in range(40)] + [(40, [1.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    got = {(r.query_id, r.rank): r.vec_id for r in neighbours.nearest_vectors(spark, str(tmp_path), every=5, count=4).collect()}
+    want = {}
+    for q, v in rows[:40:5]:
+        near = sorted((np.linalg.norm(np.subtract(v, w)), i) for i, w in rows if len(w) == len(v) and i != q)
+        want |= {(q, rank): i for rank, (_, i) in enumerate(near[:4], 1)}
+    assert got == want
+
+
 def test_few_vectors_all_find_each_other(spark, tmp_path):
     vectors = np.random.default_rng(2).normal(size=(12, 5))
     spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>").write.parquet(f"{tmp_path}/embeddings.parquet")
