@@ -13,12 +13,13 @@ of five words, each shingle weighing as often as it occurs.
    threshold in about 10.
 3. The exact similarity decides.
 
+An item of fewer words than a shingle is found where all its words stand in a row.
+
 Everything is built from DataFrame functions.  Equal texts are searched once.
 Words are separated by ASCII white space and compared in lower case.
 
-Defined cases: null and empty texts hold no passage; an item of fewer words than a
-shingle is no passage and is never found; repeated rows are reported alike; empty
-tables give an empty result.
+Defined cases: null and empty texts hold no passage; an item without words is never
+found; repeated rows are reported alike; empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -40,9 +41,14 @@ BROADCAST_ROWS = 500_000
 SPACES = " \t\n\x0b\x0c\r"
 
 
+def split_words(text: Column) -> Column:
+    """The words of a text in lower case; one empty word if there are none."""
+    return F.split(F.btrim(F.lower(text), F.lit(SPACES)), r"[\x20\x09-\x0D]+")
+
+
 def shingles(text: Column, size: int = SHINGLE) -> Column:
     """Hashes of all runs of ``size`` words, in order."""
-    words = F.transform(F.split(F.btrim(F.lower(text), F.lit(SPACES)), r"[\x20\x09-\x0D]+"), lambda w: F.xxhash64(w))
+    words = F.transform(split_words(text), lambda w: F.xxhash64(w))
 
     def runs(words: Column) -> Column:
         first = F.slice(words, 1, F.greatest(F.size(words) - size + 1, F.lit(0)))
@@ -98,14 +104,29 @@ def _saved(df: DataFrame, name: str) -> tuple[DataFrame, int]:
     return saved, saved.count()
 
 
+def _short_passages(texts: DataFrame, items: DataFrame) -> DataFrame | None:
+    """``digest, item_id, start, n_words, similarity``: places of the items that have fewer words than a shingle."""
+    words = split_words(F.col("text"))
+    short = items.select("item_id", "text", F.size(words).alias("n_words")).where((F.col("n_words") < SHINGLE) & (F.get(words, F.lit(0)) != ""))
+    found = None
+    # At most one pass over the texts for each length below a shingle, and none where no item is so short.
+    for n, rows in sorted(short.groupBy("n_words").count().collect()):
+        wanted = short.where(F.col("n_words") == n).select("item_id", F.explode(shingles(F.col("text"), n)).alias("hash"))
+        places = (texts.select("digest", F.posexplode(shingles(F.col("text"), n)).alias("start", "hash")).join(_bounded(wanted, rows), "hash")
+                  .select("digest", "item_id", "start", F.lit(n).alias("n_words"), F.lit(1.0).alias("similarity")))
+        found = places if found is None else found.unionAll(places)
+    return found
+
+
 def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
     """``digest, item_id, first_word, n_words, similarity``: the best window of each text for each item found in it.
 
     ``items`` has ``item_id`` and ``text``; ``digest`` is ``xxhash64`` of the document's text.
     """
+    texts = docs.select(F.xxhash64(text).alias("digest"), F.col(text).alias("text")).where("text is not null")
+    short = _short_passages(texts, items)
     items = items.select("item_id", shingles(F.col("text")).alias("item")).where(F.size("item") > 0)
     index, index_rows = _saved(items.select("item_id", F.size("item").alias("n"), F.posexplode("item").alias("place", "hash")), "benchmark-index")
-    texts = docs.select(F.xxhash64(text).alias("digest"), F.col(text).alias("text")).where("text is not null")
     shared = (texts.select("digest", F.posexplode(shingles(F.col("text"))).alias("at", "hash"))
               .join(_bounded(index.select("hash", "n", "place").distinct(), index_rows), "hash")
               .select("digest", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start"), "n").distinct())
@@ -121,9 +142,12 @@ def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", thresho
     found = (windows.select("*", F.explode(blocks(F.col("print"))).alias("b")).select("digest", "start", "n", "window", "print", "b.*")
              .join(near, ["n", "block", "value"])
              .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-             .withColumn("similarity", similarity(F.col("window"), F.col("item"))).where(F.col("similarity") >= threshold))
-    best = found.groupBy("digest", "item_id").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"), "n")).alias("best"))
-    return best.select("digest", "item_id", (-F.col("best.back")).alias("first_word"), (F.col("best.n") + SHINGLE - 1).alias("n_words"), "best.similarity")
+             .select("digest", "item_id", "start", (F.col("n") + SHINGLE - 1).alias("n_words"), similarity(F.col("window"), F.col("item")).alias("similarity"))
+             .where(F.col("similarity") >= threshold))
+    if short is not None:
+        found = found.unionAll(short)
+    best = found.groupBy("digest", "item_id").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"), "n_words")).alias("best"))
+    return best.select("digest", "item_id", (-F.col("best.back")).alias("first_word"), "best.n_words", "best.similarity")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Filters of widths 2, 3 and 4 slide over windows of fixed length; the largest
 response of each filter goes into a softmax layer.  The network is trained in
-numpy on windows from at most ``SAMPLE_ROWS`` labelled documents.  Every text is
-then cut into windows, all of them are classified in batches, and the windows
-vote with their letters.
+numpy on two windows from each of at most ``SAMPLE_ROWS`` labelled documents, drawn
+so that every language gets an equal share, or all it has if that is less.  Every
+text is then cut into windows, all of them are classified in batches, and the
+windows vote with their letters.
 
 A filter is a sum of one weight per byte in it, so two neighbouring bytes are
 looked up at once in a table of summed weights.
@@ -21,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.texthash import small_batches, text_bytes
@@ -136,12 +137,21 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], seed: i
 
 
 def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ByteNet | None:
-    """Learn from ``docs (doc_id, text, lang)``: two windows of each sampled document, at places given by its hash."""
+    """Learn from ``docs (doc_id, text, lang)``: two windows of each sampled document, at places given by its hash.
+
+    Languages take turns in giving a document, so that a rare one is learned at any size
+    of the table.  Of a common one only documents with small hashes are looked at: about
+    twice as many as the whole sample can take.
+    """
     size = F.greatest(F.length("text") - WINDOW, F.lit(1))
     piece = lambda seed: F.substring("text", (F.pmod(F.xxhash64("doc_id", F.lit(seed)), size) + 1).cast("int"), F.lit(WINDOW))
-    rows = (docs.where(r"lang is not null and text rlike '\\p{L}'").select("doc_id", "lang", "text")
-            .select("lang", F.xxhash64("doc_id", "lang").alias("place"), piece(1).alias("a"), piece(2).alias("b"))
-            .orderBy("place", "lang", "a").limit(sample_rows).toPandas())
+    labelled = docs.where(r"lang is not null and text rlike '\\p{L}'").select("doc_id", "lang", "text")
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("documents"))
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
+    pieces = (labelled.join(sizes, "lang").where(place / float(1 << 63) * F.col("documents") <= 2 * sample_rows)
+              .select("lang", place.alias("place"), piece(1).alias("a"), piece(2).alias("b")))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("place", "a"))
+    rows = pieces.withColumn("turn", turn).where(F.col("turn") <= sample_rows).orderBy("turn", "place", "lang").limit(sample_rows).toPandas()
     if not len(rows):
         return None
     languages = sorted(rows["lang"].unique())

@@ -11,8 +11,8 @@ Long texts reach a high score by chance more easily.  The score of a passage is
 therefore set against the extreme-value law for the best segment of a clean text
 of that length, and a logistic fit turns what is left into a probability.
 
-The model learns from at most ``SAMPLE_ROWS`` labelled documents, and keeps at most
-``LEXICON_WORDS`` words.  All documents are scored whole.
+The model learns from at most ``SAMPLE_ROWS`` labelled documents and keeps every word
+that is surely toxic in them.  All documents are scored whole.
 
 Defined cases: null and empty texts have no passages and get the score of such
 texts; documents with several labels count once for each; without labels every
@@ -34,7 +34,6 @@ from pyspark.sql import functions as F
 from loglens.sources.tables import read_table
 
 SAMPLE_ROWS = 20_000
-LEXICON_WORDS = 5_000
 # The prior's weight in words, and the least weight that it gives a word.
 PRIOR_WORDS, LEAST_PRIOR = 1_000.0, 0.5
 # A lexicon word's log-odds, in standard deviations and as such.
@@ -149,7 +148,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
     spread = F.sqrt(1 / (F.col("bad") + prior) + 1 / (F.col("good") + prior))
     lexicon = (counts.withColumn("odds", odds("bad", bad) - odds("good", good))
                .where((F.col("odds") / spread >= SURE_Z) & (F.col("odds") >= LEAST_ODDS))
-               .orderBy((F.col("odds") / spread).desc(), "word").limit(LEXICON_WORDS).toPandas())
+               .orderBy("word").toPandas())
     counts.unpersist()
     model = ToxicModel(dict(zip(lexicon["word"], lexicon["odds"])))
     if len(lexicon):

@@ -86,7 +86,7 @@ def test_one_near_copy_stays_also_without_ids(spark):
 
 
 def test_benchmark_passages_are_found_exact_and_changed(spark):
-    items = spark.createDataFrame([(1, prose(11, 40)), (2, prose(12, 25)), (3, "too short"), (4, None)], "item_id int, text string")
+    items = spark.createDataFrame([(1, prose(11, 40)), (2, prose(12, 25)), (3, "not there"), (4, None)], "item_id int, text string")
     words = prose(11, 40).split()
     changed = " ".join(words[:20] + ["changed"] + words[21:])
     texts = [*TEXTS, prose(20, 30) + " " + prose(11, 40).upper() + " " + prose(21, 5), changed, prose(12, 25), " ".join(words[:20])]
@@ -99,6 +99,40 @@ def test_benchmark_passages_are_found_exact_and_changed(spark):
     assert decontaminate.drop_leaks(table(spark, texts), items).count() == len(texts) + 2 - 2
 
 
+def test_benchmark_search_matches_all_windows(spark):
+    """Every window of an item's length is compared in plain Python; short items count only whole."""
+    rng = np.random.default_rng(8)
+    items = {i: prose(40 + i, int(n)) for i, n in enumerate([30, 22, 45, 5, 6, 4, 3, 2, 1])} | {20: "", 21: " \n", 22: "a b c d a b c d a b c d a b c d"}
+    texts = list(TEXTS)
+    for i, item in items.items():
+        for changes in range(6):
+            words = item.split()
+            for _ in range(changes):
+                at = int(rng.integers(0, len(words) + 1))
+                words[at:at + int(rng.integers(0, 2))] = ["new"] * int(rng.integers(0, 2))
+            texts.append(f"{prose(100 + i, changes * 7)} {' '.join(words).upper()}\t{prose(200 + i, changes * 3)}")
+    runs = lambda words, size: [tuple(words[j:j + size]) for j in range(len(words) - size + 1)]
+    want = {}
+    for text in {t for t in texts if t is not None}:
+        words = WORD.findall(text.lower())
+        for i, item in items.items():
+            own = WORD.findall(item)
+            size = min(5, len(own))
+            wanted, there = Counter(runs(own, size)), runs(words, size) if own else []
+            alike = [0.0]
+            for j in range(len(there)):
+                window = Counter(there[j:j + wanted.total()])
+                common = (window & wanted).total()
+                alike.append(common / (window.total() + wanted.total() - common))
+            if max(alike) >= 0.8:
+                want[text, i] = (round(max(alike), 9), len(own))
+    docs = table(spark, texts)
+    digest = {r.d: r.text for r in docs.select("text", F.xxhash64("text").alias("d")).collect()}
+    found = decontaminate.find_passages(docs, spark.createDataFrame([*items.items(), (23, None)], "item_id int, text string"))
+    assert {(digest[r.digest], r.item_id): (round(r.similarity, 9), r.n_words) for r in found.collect()} == want
+    assert {i for _, i in want} == {*range(9), 22}
+
+
 def test_fingerprint_blocks_reach_the_whole_radius(spark):
     rng = np.random.default_rng(0)
     near = {int(v) for v in spark.range(1).select(decontaminate._near_values()).first()[0]}
@@ -192,6 +226,12 @@ def test_language_of_held_out_texts(spark):
     assert langid.fit(docs.where("false")) is None
 
 
+def test_rare_languages_are_learned_from_a_small_sample(spark):
+    rows = [(i, f"common words {i}", "aa") for i in range(3000)] + [(5000 + i, f"selten {i}", "bb") for i in range(3)] + [(6000, "seul", "cc")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert langid.fit(docs, sample_rows=12).languages == ["aa", "bb", "cc"]
+
+
 def test_toxic_segments_match_all_segments():
     rng = np.random.default_rng(0)
     for _ in range(200):
