@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.fields import SPACE, field, with_split
-from loglens.functions.times import day_of, seconds_of
+from loglens.functions.times import day_of, seconds_of, text_of
 from loglens.operators.near_texts import near_texts
 from loglens.operators.topk import top_k_per_group
 from loglens.plans.weblog import _ACCESS_FIELDS, _ACCESS_TIMED
@@ -22,18 +22,24 @@ from loglens.sources.weblog import ACCESS_PATH, access_time, client_ip, is_valid
 ACCESS_STATUS = 8
 ITEM_PAGE = r"(?i)^/item/([0-9]{1,18})\.html\z"
 SEARCH_PAGE = "/search?"
+CART_PAGES = ["/cart?step=0", "/cart?step=1", "/cart?step=2", "/cart?step=3"]
 REPLACEMENT = "\ufffd"
 
 
-def page_lines(lines: DataFrame, *more: Column) -> DataFrame:
-    """``source_file, line_no, ip, s, page`` of timed lines, each log position once; ``s`` is the time in seconds.
+def timed_pages(lines: DataFrame, *more: Column) -> DataFrame:
+    """``source_file, line_no, ip, s, page`` of timed lines as delivered; ``s`` is the time in seconds.
 
     ``more`` are further columns made from the line's fields ``f``.
     """
     f = with_split(lines, SPACE, "f", keep=("source_file", "line_no"))
     timed = f.select("source_file", "line_no", client_ip(F.col("f")).alias("ip"), F.explode(F.array(seconds_of(access_time(F.col("f"))))).alias("s"),
                      field(F.col("f"), ACCESS_PATH).alias("page"), *more)
-    return timed.where(F.col("s").isNotNull()).distinct()
+    return timed.where(F.col("s").isNotNull())
+
+
+def page_lines(lines: DataFrame, *more: Column) -> DataFrame:
+    """The rows of ``timed_pages``, each log position once."""
+    return timed_pages(lines, *more).distinct()
 
 
 def landing_pages(spark: SparkSession, tables_dir: str, gap: int = 1800) -> DataFrame:
@@ -48,6 +54,33 @@ def landing_pages(spark: SparkSession, tables_dir: str, gap: int = 1800) -> Data
     return visits.groupBy(F.col("first.page").alias("page")).agg(F.count(F.lit(1)).alias("visits"), F.count_if(F.col("n") == 1).alias("bounces"))
 
 
+def cart_funnel(spark: SparkSession, tables_dir: str, gap: int = 1800) -> DataFrame:
+    """Per day, the visits that get from an item page (step 0) through each step of the cart, to see where buyers give up.
+
+    A time slice holds each step at most once a second, so its steps make a short list
+    whatever the client does.  The list is reduced to what it does to a visit: how many
+    steps have been reached after it, for each number reached before.  Chaining these
+    along the visit gives its last step.  Lines delivered twice change nothing.
+    """
+    step = F.when(F.col("page").rlike(ITEM_PAGE), 0)
+    for number, page in enumerate(CART_PAGES, 1):
+        step = step.when(F.col("page") == page, number)
+    stages = len(CART_PAGES) + 1
+    lines = timed_pages(read_table(spark, tables_dir, "access_log")).where(F.col("page").startswith("/")).select("ip", "s", step.alias("step"))
+    slices = (lines.groupBy("ip", F.floor(F.col("s") / gap).alias("slice"))
+              .agg(F.min("s").alias("first"), F.max("s").alias("last"), F.sort_array(F.collect_set(F.when(F.col("step").isNotNull(), F.struct("s", "step")))).alias("steps")))
+    advance = lambda before: F.aggregate("steps", before, lambda reached, e: F.when(e["step"] == reached, reached + 1).otherwise(reached))
+    order = Window.partitionBy("ip").orderBy("slice")
+    begins = F.coalesce(F.col("first") - F.lag("last").over(order) > gap, F.lit(True))
+    visits = (slices.select("ip", "slice", "first", "last", F.transform(F.sequence(F.lit(0), F.lit(stages)), advance).alias("after"))
+              .withColumn("begins", begins.cast("int")).withColumn("visit", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+              .groupBy("ip", "visit").agg(F.min("first").alias("first"), F.sort_array(F.collect_list(F.struct("slice", "after"))).alias("slices")))
+    reached = F.aggregate("slices", F.lit(0), lambda before, part: F.get(part["after"], before))
+    days = (visits.select(F.substring(text_of(F.col("first")), 1, 10).alias("day"), reached.alias("reached"))
+            .groupBy("day").agg(F.array(*[F.count_if(F.col("reached") > k) for k in range(stages)]).alias("visits")))
+    return days.select("day", F.posexplode("visits").alias("step", "visits"))
+
+
 def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For visitors first seen on each day, how many were there on that day and on each later one."""
     f = with_split(read_table(spark, tables_dir, "access_log"), SPACE, "f")
@@ -128,6 +161,20 @@ LANDING_PAGES_SQL = f"""
     v AS (SELECT arg_min(page, (s, page)) AS page, count(*) AS n FROM n GROUP BY ip, visit)
     SELECT page, count(*) AS visits, count(*) FILTER (n = 1) AS bounces FROM v GROUP BY 1"""
 
+_CART_STEPS = "".join(f"""
+    r{k} AS (SELECT ip, visit, min(n.s) AS s FROM n JOIN r{k - 1} AS r USING (ip, visit) WHERE page = '{page}' AND n.s >= r.s GROUP BY 1, 2),"""
+                      for k, page in enumerate(CART_PAGES, 1))
+
+CART_FUNNEL_SQL = f"""
+    WITH g AS (SELECT *, CASE WHEN s - lag(s) OVER (PARTITION BY ip ORDER BY s, page) <= 1800 THEN 0 ELSE 1 END AS brk
+               FROM ({_PAGE_LINES}) WHERE starts_with(page, '/')),
+    n AS (SELECT *, sum(brk) OVER (PARTITION BY ip ORDER BY s, page, brk DESC ROWS UNBOUNDED PRECEDING) AS visit FROM g),
+    v AS (SELECT ip, visit, strftime(make_timestamp(CAST(min(s) * 1000000 AS BIGINT)), '%Y-%m-%d') AS day FROM n GROUP BY 1, 2),
+    r0 AS (SELECT ip, visit, min(s) AS s FROM n WHERE regexp_full_match(page, '/item/[0-9]{{1,18}}\\.html', 'i') GROUP BY 1, 2),{_CART_STEPS}
+    r AS ({" UNION ALL ".join(f"SELECT ip, visit, {k} AS step FROM r{k}" for k in range(len(CART_PAGES) + 1))})
+    SELECT day, CAST(k AS INTEGER) AS step, count(r.step) AS visits
+    FROM v CROSS JOIN range({len(CART_PAGES) + 1}) AS t(k) LEFT JOIN r ON r.ip = v.ip AND r.visit = v.visit AND r.step = k GROUP BY 1, 2"""
+
 VISITOR_RETENTION_SQL = f"""
     WITH d AS (SELECT DISTINCT ip, substr(time, 1, 10) AS day FROM ({_ACCESS_TIMED}) WHERE time IS NOT NULL)
     SELECT first_day, day, count(*) AS visitors

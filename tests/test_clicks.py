@@ -60,6 +60,19 @@ def test_visits_and_next_items(spark, tmp_path):
     assert_same_rows(spark_rows(clicks.next_items(spark, folder)), [(1, 1, 2, 1), (2, 1, 3, 1)])
 
 
+def test_cart_steps_count_in_order_and_within_a_visit(spark, tmp_path):
+    cart = "/cart?step={}".format
+    said = {"whole": [("10:29:59", "/item/1.html"), ("10:30:00", cart(0)), ("10:30:00", cart(1)), ("10:50:00", "/"), ("11:10:00", cart(2)), ("11:10:00", cart(3))],
+            "early": [("10:00:00", cart(0)), ("10:00:01", "/ITEM/2.html"), ("10:00:02", cart(1))],
+            "same second": [("10:00:00", cart(1)), ("10:00:00", cart(0)), ("10:00:00", "/item/3.html"), ("10:00:00", cart(1) + "&a")],
+            "two visits": [("10:00:00", "/item/4.html"), ("10:30:01", cart(0))], "elsewhere": [("10:00:00", "/b")]}
+    lines = [access_line(ip.replace(" ", "_"), time, page) for ip, own in said.items() for time, page in own]
+    folder = write_log(spark, tmp_path, lines + lines[:3])
+    want = [("2024-03-04", step, visits) for step, visits in enumerate([4, 2, 2, 1, 1])]
+    assert_same_rows(spark_rows(clicks.cart_funnel(spark, folder)), want)
+    assert_same_rows(duck_rows(folder, clicks.CART_FUNNEL_SQL), want)
+
+
 def test_warehouse_keeps_every_line_once(spark, sf_dir, tmp_path):
     out = str(tmp_path / "warehouse")
     warehouse.write_warehouse(*(spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("access_log", "ip_ranges")), out)
