@@ -146,9 +146,10 @@ def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ByteNet | None:
     size = F.greatest(F.length("text") - WINDOW, F.lit(1))
     piece = lambda seed: F.substring("text", (F.pmod(F.xxhash64("doc_id", F.lit(seed)), size) + 1).cast("int"), F.lit(WINDOW))
     labelled = docs.where(r"lang is not null and text rlike '\\p{L}'").select("doc_id", "lang", "text")
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("documents"))
+    # One row for each language with more than 2 * sample_rows documents, so few enough to broadcast; texts stay where they are read.
+    common = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > 2 * sample_rows)
     place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
-    pieces = (labelled.join(sizes, "lang").where(place / float(1 << 63) * F.col("documents") <= 2 * sample_rows)
+    pieces = (labelled.join(F.broadcast(common), "lang", "left").where(place / float(1 << 63) * F.coalesce("documents", F.lit(0)) <= 2 * sample_rows)
               .select("lang", place.alias("place"), piece(1).alias("a"), piece(2).alias("b")))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("place", "a"))
     rows = pieces.withColumn("turn", turn).where(F.col("turn") <= sample_rows).orderBy("turn", "place", "lang").limit(sample_rows).toPandas()
