@@ -95,15 +95,15 @@ def refresh_warehouse(lines: DataFrame, range_lines: DataFrame, folder: str) ->
     spark, load = lines.sparkSession, uuid.uuid4().hex
     work = run_dir(spark, "warehouse-load")
     new = lines.join(_loaded_files(spark, folder), "source_file", "left_anti")
-    write_warehouse(new, range_lines, f"{work}/new")
+    warehouse_rows(new, range_lines).write.parquet(f"{work}/new")
     fresh = spark.read.schema(STORED).parquet(f"{work}/new")
     files = fresh.select("source_file").distinct()
 
     accepted = fresh.where("part = 'accepted'").select(*COLUMNS)
     spark.createDataFrame([], accepted.schema).write.mode("ignore").partitionBy("day").parquet(f"{folder}/lines")
     old = warehouse_lines(spark, folder).join(accepted.select("day").distinct(), "day", "left_semi").join(files, "source_file", "left_anti")
-    old.select(*COLUMNS).unionAll(accepted).hint("rebalance", "day").write.partitionBy("day").parquet(f"{work}/days")
-    (spark.read.schema(accepted.schema).parquet(f"{work}/days").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # A dynamic overwrite replaces days only after all tasks have ended, so the days can be read meanwhile.
+    (old.select(*COLUMNS).unionAll(accepted).hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(f"{folder}/lines"))
     (fresh.where("part = 'quarantine'").select("source_file", "line_no", "line", F.lit(load).alias("load"))
      .write.mode("append").partitionBy("load").parquet(f"{folder}/quarantine"))

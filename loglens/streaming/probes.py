@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loglens.functions.fields import SPACE, field, with_split
 from loglens.functions.times import seconds_of, text_of
 from loglens.sources.weblog import ACCESS_PATH, access_time, client_ip
-from loglens.streaming.jobs import text_stream
+from loglens.streaming.jobs import process_available, text_stream
 from loglens.streaming.sinks import BATCH, folder_writer
 
 ACCESS_STATUS = 8
@@ -73,7 +73,5 @@ def current_attacks(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_probe_alerts(spark: SparkSession, folder: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read all log files that have arrived in ``folder`` and return the attacks known now."""
-    query = (text_stream(spark, folder, max_files_per_trigger).writeStream.foreachBatch(attack_writer(out_dir))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    process_available(spark, text_stream(spark, folder, max_files_per_trigger).writeStream.foreachBatch(attack_writer(out_dir)), checkpoint)
     return current_attacks(spark, out_dir)

@@ -61,6 +61,31 @@ def test_jobs_on_text_folders(spark, tmp_path):
     assert [tuple(r) for r in counts.collect()] == [("10.5", "20.5", 2)]
 
 
+def test_batches_are_limited_by_their_bytes(spark, tmp_path, monkeypatch):
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    for i in range(40):
+        (logs / f"{i}.txt").write_text("a b\n" * 5)
+
+    def run(name):
+        found = jobs.run_word_count(spark, str(logs), f"{tmp_path}/{name}", f"{tmp_path}/{name}-state")
+        assert sorted(tuple(r) for r in found.collect()) == [("a", 200), ("b", 200)]
+        return len(list((tmp_path / name).glob("batch=*")))
+
+    assert run("whole") == 1
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 300)
+    assert 2 <= run("parts") <= 4
+
+
+def test_streams_share_file_listing_among_few_tasks(spark, tmp_path):
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs/a.log").write_text("a\n")
+    before, seen = spark.conf.get(jobs.LISTING_KEY), []
+    writer = jobs.text_stream(spark, f"{tmp_path}/logs").writeStream.foreachBatch(lambda *_: seen.append(spark.conf.get(jobs.LISTING_KEY)))
+    jobs.process_available(spark, writer, f"{tmp_path}/state")
+    assert seen == [str(jobs.LISTING_TASKS)] and spark.conf.get(jobs.LISTING_KEY) == before
+
+
 def test_database_statements_use_the_quotes_of_the_database(spark):
     mysql, derby = "jdbc:mysql://host/db", "jdbc:derby:memory:x"
     assert jdbc.create_statement(spark, mysql, "t", {"a": "INT"}) == "CREATE TABLE t (`a` INT)"

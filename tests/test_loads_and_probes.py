@@ -74,6 +74,13 @@ def test_loads_add_up_to_the_whole_log(spark, small_dir, days, tmp_path):
     assert_same_rows(spark_rows(both), spark_rows(lines.select("source_file", "line_no").distinct()))
 
 
+def test_a_load_writes_its_days_once(spark, small_dir, days, tmp_path, monkeypatch):
+    lines, ranges, lot = days
+    monkeypatch.setattr(warehouse, "run_dir", lambda *_: f"{tmp_path}/work")
+    warehouse.refresh_warehouse(lines.where(lot == 0), ranges, f"{tmp_path}/warehouse")
+    assert [p.name for p in (tmp_path / "work").iterdir()] == ["new"]
+
+
 def test_a_load_that_broke_off_can_be_repeated(spark, small_dir, days, tmp_path, monkeypatch):
     lines, ranges, lot = days
     folder = f"{tmp_path}/warehouse"
