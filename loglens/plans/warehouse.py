@@ -19,6 +19,7 @@ from loglens.sources.weblog import dedup_by_position
 # Client, ident, user, time, request, status, bytes, referrer and agent.
 COMPLETE_LINE = (r'^[^ ]+ [^ ]+ [^ ]+ \[[0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} \+0800\] '
                  r'"[^"]*" [0-9]{3} ([0-9]{1,18}|-) "[^"]*" "[^"]*"\z')
+WRITTEN_DAY = r"\[([^:\]]*)"
 COLUMNS = ("source_file", "line_no", "ip", "day", "time", "request", "status", "bytes", "url", "agent", "longitude", "latitude")
 
 
@@ -29,14 +30,17 @@ STORED = ("source_file string, line_no long, line string, ip string, time string
 def warehouse_rows(lines: DataFrame, range_lines: DataFrame) -> DataFrame:
     """Each log position once: complete lines typed, with ``part`` accepted, and all others as written, with ``part`` quarantine.
 
-    Bad or overlapping ranges fail at once.
+    Bad or overlapping ranges fail at once.  Rows of a day come together in tasks of a good size; large days are split.
     """
     ranges = prepare_ranges(range_lines)
     trimmed = F.rtrim("line")
     # A line that is not complete has no pieces.  The generator keeps the pieces from being computed once for each use.
     words = F.split(trimmed, " ", 6)
     pieces = F.when(trimmed.rlike(COMPLETE_LINE), F.concat(words, F.split(F.get(words, F.lit(5)), '"')))
-    rows = dedup_by_position(lines).select("source_file", "line_no", "line", F.explode(F.array(pieces)).alias("p"))
+    # Lines are moved as written, as their parts take more room.
+    whole = dedup_by_position(lines).withColumn("written", F.regexp_extract("line", WRITTEN_DAY, 1))
+    whole = whole.hint("rebalance", "written") if ranges.broadcast else whole
+    rows = whole.select("source_file", "line_no", "line", F.explode(F.array(pieces)).alias("p"))
     # 0 client, 3 and 4 time, then the rest cut at its quotes: 7 request, 8 status and bytes, 9 referrer, 11 agent.
     piece = lambda i: F.get("p", F.lit(i))
     quoted = lambda i: F.concat(F.lit('"'), piece(i), F.lit('"'))
@@ -47,13 +51,13 @@ def warehouse_rows(lines: DataFrame, range_lines: DataFrame) -> DataFrame:
              "bytes": F.get(numbers, F.lit(2)).try_cast("long"), "url": quoted(9), "agent": quoted(11), "ip_num": ipv4_to_long(piece(0))}
     rows = rows.select("source_file", "line_no", F.when(~good, F.col("line")).alias("line"), F.when(good, "accepted").otherwise("quarantine").alias("part"),
                        *[F.when(good, value).alias(name) for name, value in typed.items()])
-    return join_ranges(rows, ranges.df, "ip_num", how="left", broadcast=ranges.broadcast).drop("ip_num")
+    placed = join_ranges(rows, ranges.df, "ip_num", how="left", broadcast=ranges.broadcast).drop("ip_num")
+    return placed if ranges.broadcast else placed.hint("rebalance", "part", "day")
 
 
 def write_warehouse(lines: DataFrame, range_lines: DataFrame, out_dir: str) -> None:
     """Write complete lines to ``part=accepted/day=...`` and all others to ``part=quarantine`` below ``out_dir``."""
-    # Rows of a day come together in files of a good size; large days are split.
-    warehouse_rows(lines, range_lines).hint("rebalance", "part", "day").write.partitionBy("part", "day").parquet(out_dir)
+    warehouse_rows(lines, range_lines).write.partitionBy("part", "day").parquet(out_dir)
 
 
 def accepted_lines(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -73,8 +77,8 @@ def access_log_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Daily loads ---------------------------------------------------------------------
 #
-# A warehouse folder holds the accepted lines by day (``lines``), the others by load
-# (``quarantine``) and the files already loaded with the load that brought them (``files``).
+# A warehouse folder holds all lines by part, day and load (``lines``) and the files already
+# loaded with the load that brought them (``files``).
 
 def _loaded_files(spark: SparkSession, folder: str) -> DataFrame:
     spark.createDataFrame([], "source_file string, load string").write.mode("ignore").parquet(f"{folder}/files")
@@ -88,37 +92,34 @@ def _list_files(files: DataFrame, load: str, folder: str) -> None:
 def refresh_warehouse(lines: DataFrame, range_lines: DataFrame, folder: str) -> None:
     """Add the log files in ``lines`` that the warehouse in ``folder`` does not hold yet.
 
-    Only the days that their lines belong to are written again.  The files count as
-    loaded once all is in place; a load that stopped before that can simply be repeated,
-    as rows that it left behind are replaced.
+    A load adds files of its own to the days that its lines belong to, so it costs as much as
+    these lines, however full the days are.  The log files count as loaded once all is in place;
+    a load that stopped before that can simply be repeated, as rows that it left behind are never read.
     """
     spark, load = lines.sparkSession, uuid.uuid4().hex
-    work = run_dir(spark, "warehouse-load")
-    new = lines.join(_loaded_files(spark, folder), "source_file", "left_anti")
-    warehouse_rows(new, range_lines).write.parquet(f"{work}/new")
-    fresh = spark.read.schema(STORED).parquet(f"{work}/new")
-    files = fresh.select("source_file").distinct()
-
-    accepted = fresh.where("part = 'accepted'").select(*COLUMNS)
-    spark.createDataFrame([], accepted.schema).write.mode("ignore").partitionBy("day").parquet(f"{folder}/lines")
-    old = warehouse_lines(spark, folder).join(accepted.select("day").distinct(), "day", "left_semi").join(files, "source_file", "left_anti")
-    # A dynamic overwrite replaces days only after all tasks have ended, so the days can be read meanwhile.
-    (old.select(*COLUMNS).unionAll(accepted).hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(f"{folder}/lines"))
-    (fresh.where("part = 'quarantine'").select("source_file", "line_no", "line", F.lit(load).alias("load"))
-     .write.mode("append").partitionBy("load").parquet(f"{folder}/quarantine"))
+    names = f"{run_dir(spark, 'warehouse-load')}/new"
+    lines.select("source_file").distinct().join(_loaded_files(spark, folder), "source_file", "left_anti").write.parquet(names)
+    files = spark.read.schema("source_file string").parquet(names)
+    new = lines.join(files, lines["source_file"].eqNullSafe(files["source_file"]), "left_semi")
+    (warehouse_rows(new, range_lines).withColumn("load", F.lit(load))
+     .write.mode("append").partitionBy("part", "day", "load").parquet(f"{folder}/lines"))
     _list_files(files, load, folder)
 
 
+def _stored_lines(spark: SparkSession, folder: str, part: str) -> DataFrame:
+    """The lines of one ``part``, without what loads that never ended left behind."""
+    lines = spark.read.schema(f"{STORED}, load string").parquet(f"{folder}/lines").where(F.col("part") == part)
+    return lines.join(_loaded_files(spark, folder).select("load").distinct(), "load", "left_semi")
+
+
 def warehouse_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The accepted lines of a warehouse that is filled by loads."""
-    return spark.read.schema(STORED).parquet(f"{folder}/lines").select(*COLUMNS)
+    return _stored_lines(spark, folder, "accepted").select(*COLUMNS)
 
 
 def warehouse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """The other lines, without what loads that never ended left behind."""
-    lines = spark.read.schema("source_file string, line_no long, line string, load string").parquet(f"{folder}/quarantine")
-    return lines.join(_loaded_files(spark, folder).select("load").distinct(), "load", "left_semi").select("source_file", "line_no", "line")
+    """The other lines of a warehouse that is filled by loads."""
+    return _stored_lines(spark, folder, "quarantine").select("source_file", "line_no", "line")
 
 
 def _chains(ranges: DataFrame, part: str) -> DataFrame:

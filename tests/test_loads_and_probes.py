@@ -81,6 +81,15 @@ def test_a_load_writes_its_days_once(spark, small_dir, days, tmp_path, monkeypat
     assert [p.name for p in (tmp_path / "work").iterdir()] == ["new"]
 
 
+def test_a_load_leaves_the_files_of_earlier_loads_alone(spark, days, tmp_path):
+    lines, ranges, lot = days
+    stored = lambda: {p: p.stat().st_mtime_ns for p in (tmp_path / "warehouse/lines").rglob("*.parquet")}
+    warehouse.refresh_warehouse(lines.where(lot == 0), ranges, f"{tmp_path}/warehouse")
+    before = stored()
+    warehouse.refresh_warehouse(lines.where(lot == 1), ranges, f"{tmp_path}/warehouse")
+    assert before.items() < stored().items()
+
+
 def test_a_load_that_broke_off_can_be_repeated(spark, small_dir, days, tmp_path, monkeypatch):
     lines, ranges, lot = days
     folder = f"{tmp_path}/warehouse"
