@@ -238,16 +238,23 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
 
 def _read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # A worker that has encoded texts needs the words that it remembers no more.
+    _encoder.cache_clear()
     for batch in batches:
         for data in batch.column(0):
             file = IdFile(data.as_py())
             ends = file.part["doc_end"].astype(np.int64)
-            ids = memoryview(file.ids(0, file.n_ids).astype("<u4").tobytes())
             starts = np.concatenate([[0], ends[:-1]])
+            sums = []
+            # Only the ids of some documents are unpacked at a time.
+            for own in np.split(np.stack([starts, ends], axis=1), np.flatnonzero(np.diff(starts // (BLOCK * BLOCKS_AT_ONCE))) + 1):
+                low, high = int(own[0, 0]), int(own[-1, 1])
+                ids = memoryview(file.ids(low, high).astype("<u4").tobytes())
+                sums += [zlib.crc32(ids[4 * a:4 * b]) for a, b in (own - low).tolist()]
             yield pa.RecordBatch.from_pydict({
                 "partition": np.full(len(ends), file.partition, np.int32), "number": np.full(len(ends), file.number, np.int32),
                 "doc_id": pa.array(file.part["doc"], mask=file.part["has_id"] == 0), "first": starts, "n_tokens": ends - starts,
-                "ids_crc32": pa.array([zlib.crc32(ids[4 * a:4 * b]) for a, b in zip(starts.tolist(), ends.tolist())], pa.int64())})
+                "ids_crc32": pa.array(sums, pa.int64())})
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

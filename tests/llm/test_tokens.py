@@ -5,8 +5,10 @@ import os
 import random
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -111,3 +113,15 @@ def test_alignment_matches_a_plain_one(spark):
     want = aligned([(r.doc_id, r.text) for r in docs.collect()], tokenalign.TokenizerPair(*files), whole.encode, SentencePieceProcessor(model_file=files[1]).encode)
     assert Counter(tuple(r) for r in tokenalign.align_tokenizers(docs, *files).collect()) == want
     assert 0 < sum(n for r, n in want.items() if r[-1] == "") < 1000
+
+
+def test_a_file_is_read_in_parts(monkeypatch):
+    sizes, asked, read = np.random.default_rng(0).integers(1, 900, 200), [], tokenfiles.IdFile.ids
+    ids = np.arange(sizes.sum(), dtype=np.uint32)
+    monkeypatch.setattr(tokenfiles, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    monkeypatch.setattr(tokenfiles, "BLOCKS_AT_ONCE", 8)
+    monkeypatch.setattr(tokenfiles.IdFile, "ids", lambda file, a, b: asked.append(b - a) or read(file, a, b))
+    data = tokenfiles._file_bytes(0, [*range(200)], [sizes], [ids])
+    [found] = tokenfiles._read_documents(iter([pa.RecordBatch.from_pydict({"content": [data]})]))
+    assert found.column("ids_crc32").to_pylist() == [zlib.crc32(own.astype("<u4").tobytes()) for own in np.split(ids, np.cumsum(sizes)[:-1])]
+    assert max(asked) < 8 * tokenfiles.BLOCK + 900
