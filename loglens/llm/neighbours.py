@@ -7,8 +7,8 @@ other, so each vector's neighbourhood is joined together and compared inside, an
 that are closer than what they know so far are added.  Rounds end when few links are new.
 
 Searching: a query starts at a vector of the graph and keeps a beam of the ``BEAM`` closest
-seen.  Each round looks at the neighbours of all new ones in the beam, until none is new.
-Queries go in blocks whose vectors are sent to all tasks.
+seen.  Each round looks at the neighbours of all new ones in the beam, and at the points that
+have them as neighbours, until none is new.  Queries go in blocks whose vectors are sent to all tasks.
 
 Equal vectors are one point of the graph, so copies neither crowd out neighbours nor make
 large groups.  All distances of results are Euclidean, in double precision, on the original
@@ -32,19 +32,22 @@ from loglens.session import run_dir
 from loglens.sources.tables import read_table
 
 DEGREE = 20
-PLANES, SORTS, AROUND = 24, 4, 1024
+# A sort moves each vector once and a round of refinement about 40 times, so sorts that spare rounds are cheap.
+PLANES, SORTS, AROUND = 24, 12, 1024
 # More ranges than this would only add small tasks; each range is compared in runs anyway.
 MOST_RANGES = 4096
 # Refinement ends with the round that renews at most this share of all links.
 SETTLED = 0.02
 BEAM = 512
 QUERY_BLOCK = 20_000
+# So many points to look at are sent to all tasks; for more, all vectors are shuffled.
+FEW_POINTS = 1 << 19
 
 
 def _saved(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _matrix(column: pa.Array, kind: type) -> np.ndarray:
@@ -80,15 +83,20 @@ def _pair_batch(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.Re
 
 
 def _compare_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare sorted vectors in runs of ``AROUND``; the last run of a task has up to twice as many."""
-    ids, vectors = np.zeros(0, np.int64), None
+    """Compare vectors of one order in runs of ``AROUND``; the last run of an order or task has up to twice as many."""
+    order, ids, vectors = None, np.zeros(0, np.int64), None
     for batch in batches:
-        if batch.num_rows:
-            new = _matrix(batch.column(1), np.float32)
-            ids, vectors = np.concatenate([ids, batch.column(0).to_numpy()]), new if vectors is None else np.concatenate([vectors, new])
-        while len(ids) >= 2 * AROUND:
-            yield _pair_batch([_top_pairs(ids[:AROUND], vectors[:AROUND], DEGREE)])
-            ids, vectors = ids[AROUND:], vectors[AROUND:]
+        orders = batch.column(2).to_numpy() >> PLANES
+        for own in np.unique(orders).tolist():
+            place = np.flatnonzero(orders == own)
+            part = batch.slice(place[0], len(place))
+            if own != order and len(ids) > 1:
+                yield _pair_batch([_top_pairs(ids, vectors, DEGREE)])
+            new_ids, new = part.column(0).to_numpy(), _matrix(part.column(1), np.float32)
+            order, ids, vectors = own, *((np.concatenate([ids, new_ids]), np.concatenate([vectors, new])) if own == order else (new_ids, new))
+            while len(ids) >= 2 * AROUND:
+                yield _pair_batch([_top_pairs(ids[:AROUND], vectors[:AROUND], DEGREE)])
+                ids, vectors = ids[AROUND:], vectors[AROUND:]
     if len(ids) > 1:
         yield _pair_batch([_top_pairs(ids, vectors, DEGREE)])
 
@@ -110,7 +118,23 @@ def _closest(pairs: DataFrame, keep: int) -> DataFrame:
     """The ``keep`` closest ``b`` of each ``a``, each with the least of its other columns."""
     order = Window.partitionBy("a").orderBy("d", "b")
     marks = [F.min(c).alias(c) for c in pairs.columns if c not in ("a", "b")]
-    return (pairs.groupBy("a", "b").agg(*marks).withColumn("place", F.row_number().over(order)).where(F.col("place") <= keep).drop("place"))
+    # Dealt by ``a`` once, pairs need no other shuffle to be counted once and ranked.
+    return (pairs.repartition("a").groupBy("a", "b").agg(*marks).withColumn("place", F.row_number().over(order)).where(F.col("place") <= keep).drop("place"))
+
+
+def _neighbourhoods(nodes: DataFrame, graph: DataFrame) -> DataFrame:
+    """``members`` of every point's neighbourhood: itself, its neighbours, and the ``DEGREE`` closest points that it is a neighbour of."""
+    # A list that is not full takes any neighbour.
+    reach = graph.groupBy("a").agg(F.when(F.count("*") >= DEGREE, F.max("d")).alias("reach"))
+    known = (nodes.join(reach, nodes["point"] == reach["a"], "left")
+             .select(F.col("point").alias("b"), F.coalesce("reach", F.lit(float("inf")).cast("float")).alias("reach"), "vector"))
+    itself = nodes.select(F.col("point").alias("a"), F.col("point").alias("b"), F.lit(0).cast("float").alias("d"), F.lit(False).alias("back"))
+    links = graph.select("a", "b", "d", F.lit(False)).unionAll(graph.select("b", "a", "d", F.lit(True)))
+    around = (itself.unionAll(links).repartition("b").groupBy("b", "a")
+              .agg(F.min("d").alias("d"), F.max("back").alias("back"), F.min("back").alias("only_back")))
+    order = Window.partitionBy("a").orderBy(F.desc("back"), "d", "b")
+    near = around.join(known, "b").withColumn("place", F.row_number().over(order)).where(~F.col("only_back") | (F.col("place") <= DEGREE))
+    return near.groupBy("a").agg(F.collect_list(F.struct("b", "reach", "vector")).alias("members")).select("members")
 
 
 def build_graph(nodes: DataFrame) -> DataFrame:
@@ -118,47 +142,39 @@ def build_graph(nodes: DataFrame) -> DataFrame:
     nodes = nodes.select("point", F.col("vector").cast("array<float>").alias("vector"))
     first = nodes.select("vector").limit(1).collect()
     size = len(first[0]["vector"]) if first else 1
-    rng = np.random.default_rng(0)
-    ranges = max(1, min(nodes.count() // AROUND, MOST_RANGES))
-    pairs = None
-    for _ in range(SORTS):
-        planes = rng.normal(size=(PLANES, size)).astype(np.float32)
-
-        def sides(batches: Iterator[pa.RecordBatch], planes: np.ndarray = planes) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                bits = (_matrix(batch.column(1), np.float32) @ planes.T > 0) @ (1 << np.arange(PLANES)) if batch.num_rows else np.zeros(0, int)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(bits.astype(np.int64))], names=["point", "vector", "side"])
-
-        placed = nodes.select("point", "vector").mapInArrow(sides, "point long, vector array<float>, side long")
-        near = (placed.repartitionByRange(ranges, "side", "point").sortWithinPartitions("side", "point").select("point", "vector")
-                .mapInArrow(_compare_around, "a long, b long, d float"))
-        pairs = near if pairs is None else pairs.unionAll(near)
-    graph = _saved(_closest(pairs, DEGREE), "neighbours")
-    links, renewed = graph.count(), graph.count()
+    planes = np.random.default_rng(0).normal(size=(SORTS, PLANES, size)).astype(np.float32)
+    ranges = max(1, min(SORTS * nodes.count() // AROUND, MOST_RANGES))
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every vector once for each order, with the order's number above the sides of its planes."""
+        for batch in batches:
+            if batch.num_rows:
+                vectors = _matrix(batch.column(1), np.float32)
+                for order, own in enumerate(planes):
+                    place = (vectors @ own.T > 0) @ (1 << np.arange(PLANES)) + (order << PLANES)
+                    yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(place.astype(np.int64))], names=["point", "vector", "place"])
+
+    near = (nodes.mapInArrow(places, "point long, vector array<float>, place long")
+            .repartitionByRange(ranges, "place", "point").sortWithinPartitions("place", "point").mapInArrow(_compare_around, "a long, b long, d float"))
+    graph = _saved(_closest(near, DEGREE), "neighbours")
+    links = renewed = graph.count()
     while renewed > SETTLED * links:
-        back = _closest(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "d"), DEGREE)
-        around = graph.select("a", "b").unionAll(back.select("a", "b")).unionAll(nodes.select(F.col("point").alias("a"), F.col("point").alias("b"))).distinct()
-        # A list that is not full takes any neighbour.
-        reach = graph.groupBy("a").agg(F.when(F.count("*") >= DEGREE, F.max("d")).alias("reach"))
-        known = (nodes.join(reach, nodes["point"] == reach["a"], "left")
-                 .select(F.col("point").alias("b"), F.coalesce("reach", F.lit(float("inf")).cast("float")).alias("reach"), "vector"))
-        joined = around.join(known, "b").groupBy("a").agg(F.collect_list(F.struct("b", "reach", "vector")).alias("members"))
-        better = joined.select("members").mapInArrow(_compare_neighbourhoods, "a long, b long, d float")
+        better = _neighbourhoods(nodes, graph).mapInArrow(_compare_neighbourhoods, "a long, b long, d float")
         known_links = graph.select("a", "b", "d", F.lit(False).alias("new")).unionAll(better.select("a", "b", "d", F.lit(True)))
         marked = _saved(_closest(known_links, DEGREE), "neighbours")
-        graph, links, renewed = marked.drop("new"), marked.count(), marked.where("new").count()
+        links, renewed = marked.agg(F.count("*"), F.count_if("new")).first()
+        graph = marked.drop("new")
     return graph
 
 
 def _measure(keys: np.ndarray, queries: np.ndarray):
+    """Distances of points from their queries."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            asked = batch.column(0).to_numpy()
-            d = np.zeros(0)
-            if len(asked):
-                gap = queries[np.searchsorted(keys, asked)] - _matrix(batch.column(2), np.float64)
+            if batch.num_rows:
+                gap = queries[np.searchsorted(keys, batch.column(0).to_numpy())] - _matrix(batch.column(4), np.float64)
                 d = np.sqrt((gap * gap).sum(1))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(d)], names=["query", "point", "score"])
+                yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(d)], names=["query", "reach", "point", "next", "score"])
 
     return run
 
@@ -169,32 +185,42 @@ def search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, beam: int = B
     The walk of each query begins at its point ``start``.
     """
     spark = nodes.sparkSession
-    links = graph.groupBy("a").agg(F.collect_list("b").alias("next"))
-    queries = _saved(queries.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(-(-queries.count() // QUERY_BLOCK) or 1))), "queries")
+    back = _closest(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "d"), DEGREE)
+    links = graph.select("a", "b").unionAll(back.select("a", "b")).groupBy("a").agg(F.collect_set("b").alias("next"))
+    places = _saved(nodes.join(links, F.col("point") == F.col("a"), "left")
+                    .select("point", F.coalesce("next", F.array().cast("array<long>")).alias("next"), "vector"), "places")
+    blocks = -(-queries.count() // QUERY_BLOCK)
+    queries = _saved(queries.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(blocks or 1))), "queries")
     found = spark.createDataFrame([], "query long, point long, score double")
-    for (block,) in queries.select("block").distinct().orderBy("block").collect():
-        rows = queries.where(F.col("block") == block).orderBy("query").select("query", "vector").toArrow().combine_chunks()
+    for block in range(blocks):
+        own = queries.where(F.col("block") == block)
+        rows = own.select("query", "vector").toArrow().combine_chunks().sort_by("query")
+        if not rows.num_rows:
+            continue
         measure = _measure(rows.column("query").to_numpy(), _matrix(rows.column("vector").combine_chunks(), np.float64))
-        seen, fresh = None, queries.where(F.col("block") == block).select("query", F.col("start").alias("point"))
-        while True:
-            met = fresh.join(nodes, "point").select("query", "point", "vector").mapInArrow(measure, "query long, point long, score double").withColumn("old", F.lit(False))
-            met = met if seen is None else seen.withColumn("old", F.lit(True)).unionAll(met)
-            once = met.groupBy("query", "point").agg(F.min("score").alias("score"), F.max("old").alias("old"))
-            order = Window.partitionBy("query").orderBy("score", "point")
-            state = _saved(once.withColumn("place", F.row_number().over(order)).where(F.col("place") <= beam).drop("place"), "beam")
-            seen = state.drop("old")
-            if state.where("not old").isEmpty():
-                break
-            fresh = (state.where("not old").join(links, F.col("point") == F.col("a")).select("query", F.explode("next").alias("point")).distinct()
-                     .join(seen.drop("score"), ["query", "point"], "left_anti"))
-        found = found.unionAll(seen)
+        # Points in the beam whose neighbours have been looked at have no ``next``.
+        state = own.select("query", F.array().cast("array<struct<score: double, point: long, next: array<long>>>").alias("beam"), F.array("start").alias("fresh"))
+        ahead = rows.num_rows
+        while ahead:
+            reach = F.when(F.size("beam") == beam, F.element_at("beam", -1)["score"]).otherwise(float("inf"))
+            asked = state.select("query", reach.alias("reach"), F.explode("fresh").alias("point"))
+            met = ((F.broadcast(asked) if ahead <= FEW_POINTS else asked).join(places, "point")
+                   .select("query", "reach", "point", "next", "vector").mapInArrow(measure, "query long, reach double, point long, next array<long>, score double")
+                   .where("score <= reach").groupBy("query").agg(F.collect_list(F.struct("score", "point", "next")).alias("met")))
+            closest = F.slice(F.array_sort(F.concat("beam", F.coalesce("met", F.array()))), 1, beam)
+            following = F.flatten(F.filter("beam.next", lambda x: x.isNotNull()))
+            state = _saved(state.select("query", "beam").join(met, "query", "left").select("query", closest.alias("beam"))
+                           .select("query", F.transform("beam", lambda x: F.struct(x["score"].alias("score"), x["point"].alias("point"), F.lit(None).cast("array<long>").alias("next"))).alias("beam"),
+                                   F.array_except(following, "beam.point").alias("fresh")), "beam")
+            ahead = state.agg(F.sum(F.size("fresh"))).first()[0]
+        found = found.unionAll(state.select("query", F.inline("beam")).select("query", "point", "score"))
     return found
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str, every: int = 100, count: int = 10) -> DataFrame:
     """The ``count`` nearest vectors of every query, which are the rows whose id is divisible by ``every``."""
     rows = _saved(points(read_table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))), "points")
-    nodes = rows.where("id = point").dropDuplicates(["point"]).select("point", "vector")
+    nodes = _saved(rows.where("id = point").dropDuplicates(["point"]).select("point", "vector"), "nodes")
     asked = rows.where(F.col("id") % every == 0).select(F.col("id").alias("query"), F.col("point").alias("start"), "vector").dropDuplicates(["query"])
     found = spark.createDataFrame([], "query long, point long, score double")
     lengths = rows.groupBy(F.size("vector").alias("length")).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("id") % every == 0).alias("asked"))

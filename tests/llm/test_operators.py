@@ -297,6 +297,26 @@ def test_few_vectors_all_find_each_other(spark, tmp_path):
     assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(12), 11)
 
 
+def test_a_round_over_vectors_needs_few_tasks(spark, tmp_path):
+    vectors = np.random.default_rng(3).normal(size=(60, 4))
+    spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    settings = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    status, context = spark.sparkContext.statusTracker(), spark.sparkContext
+    context.setJobGroup("few tasks", "nearest vectors")
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert len(neighbours.nearest_vectors(spark, str(tmp_path), every=20, count=5).collect()) == 15
+        stages = {i for job in status.getJobIdsForGroup("few tasks") for i in status.getJobInfo(job).stageIds}
+        tasks = sum(info.numCompletedTasks for info in map(status.getStageInfo, stages) if info)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert tasks < 2000
+
+
 def test_attributes_are_judged_by_name():
     said = "Some more words that belong to the article and to nothing else."
     for mark in ('section title="The hidden costs of it"', 'div class="flex hidden md:block"', "div data-x=hidden", 'div title="a > b"', "div title=don't"):
