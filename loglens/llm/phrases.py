@@ -25,10 +25,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.textblocks import block_number, coded, with_word_values
+from loglens.llm.textblocks import block_number, coded
 from loglens.llm.texthash import mix64, small_batches
 from loglens.operators.topk import top_k_per_group
 from loglens.session import run_dir
@@ -43,7 +43,9 @@ END = b"."
 TO_END = bytes.maketrans(ENDS, b"\n" * len(ENDS))
 # Word sequences that a task holds before it passes its filter on, and that one merge takes in.
 HELD = 1 << 21
+# Tables to which words are dealt, at least, and the words of text for each in larger corpora.
 WORD_TABLES = 64
+TABLE_WORDS = 1 << 17
 # Products may pass 64 bits.
 SCORE = "(CAST(1000 AS DECIMAL(38, 0)) * a * n) DIV (CAST(l AS DECIMAL(38, 0)) * r)"
 ONE = np.uint64(1)
@@ -293,18 +295,23 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
     blocks = kept(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
                   .mapInArrow(_cut_words, "block long, lang string, words array<binary>, counts array<long>, codes binary"), "blocks")
     totals = blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
-    often = (blocks.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w"))
-             .groupBy("lang", F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("f")).where(F.col("f") >= min_count))
-    # Numbers from 1 with few gaps: each of some tables counts its own words.
-    table = F.pmod(F.xxhash64("lang", "word"), F.lit(WORD_TABLES))
-    numbered = often.withColumn("table", table).selectExpr(
-        "lang", "word", "f", f"CAST((row_number() OVER (PARTITION BY table ORDER BY lang, word) - 1) * {WORD_TABLES} + table + 1 AS INT) AS id")
-    words = kept(numbered, "words")
-    largest, n = words.agg(F.max("id")).first()[0] or 1, totals.agg(F.sum("n")).first()[0] or 0
+    n = totals.agg(F.sum("n")).first()[0] or 0
+    # Words are dealt to tables.  There all places of a word lie together, so it is counted and numbered in its rows, without a join.
+    # Numbers go from 1 with few gaps, as each table counts its own words.
+    tables = max(WORD_TABLES, n // TABLE_WORDS)
+    dealt = (blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w"))
+             .select("block", "place", "lang", F.col("w.words").alias("word"), F.col("w.counts").alias("count"))
+             .withColumn("table", F.pmod(F.xxhash64("lang", "word"), F.lit(tables))).repartition("table"))
+    often = dealt.withColumn("f", F.sum("count").over(Window.partitionBy("table", "lang", "word"))).where(F.col("f") >= min_count)
+    number = (F.dense_rank().over(Window.partitionBy("table").orderBy("lang", "word")) - 1) * tables + F.col("table") + 1
+    places = kept(often.select("block", "place", "lang", "word", "f", number.cast("int").alias("id")), "places")
+    words = kept(places.select("lang", "word", "f", "id").distinct(), "words")
+    largest = words.agg(F.max("id")).first()[0] or 1
     pairs, layouts = Layout(largest, 2), [Layout(largest, n_words) for n_words in range(3, LONGEST + 1)]
     range_bits = (n // HELD).bit_length()
 
-    numbered = kept(with_word_values(blocks, words.select("lang", "word", "id"), ["lang", "word"]).select("block", "codes", "found", F.size("words").alias("n_words"))
+    found = places.groupBy("block").agg(F.collect_list(F.struct("place", "id")).alias("found"))
+    numbered = kept(blocks.join(found, "block", "left").select("block", "codes", "found", F.size("words").alias("n_words"))
                     .mapInArrow(_number_words, "block long, ids binary"), "numbered")
     merged = kept(numbered.mapInArrow(_count_pairs(pairs, min(range_bits, pairs.high)), "block long, range int, filter binary")
                   .groupBy("range").applyInArrow(_merge_pairs(pairs, min_count), "ids array<int>, a long, block long, range int, n int, bits binary"), "pairs")

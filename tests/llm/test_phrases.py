@@ -42,6 +42,17 @@ def test_phrases_match_plain_counting(spark):
     assert got == want and len(want) > 50
 
 
+def test_words_are_counted_and_numbered_without_a_join(spark, monkeypatch):
+    docs = spark.createDataFrame([("a b c a b", "en"), ("a b x", "en"), ("a a", None), ("a c", "fr")] * 30, "text string, lang string").repartition(4)
+    keys, join = [], type(docs).join
+    monkeypatch.setattr(type(docs), "join", lambda self, other, on=None, how=None: keys.append(on) or join(self, other, on, how))
+    monkeypatch.setattr(phrases, "TABLE_WORDS", 1)
+    rows = phrases.count_phrases(docs, min_count=31)[0].collect()
+    assert {(r.lang, bytes(r.word), r.f) for r in rows} == {("en", b"a", 90), ("en", b"b", 90), ("und", b"a", 60)}
+    assert len({r.id for r in rows}) == len(rows) == 3 and min(r.id for r in rows) > 0
+    assert not any("word" in on for on in keys)
+
+
 def test_without_texts_there_are_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
 
